@@ -1,0 +1,17 @@
+"""Broadcast only what has a proven size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side broadcast to every task; beyond it the planner shuffles both sides.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_bounded(df: DataFrame, bound_rows: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast of ``df`` only when ``bound_rows`` (an upper bound on its
+    row count, e.g. the metadata row count of the table it derives from) is small.
+    Otherwise the join stays a shuffle join, and adaptive execution may still
+    pick a broadcast from measured sizes."""
+    return F.broadcast(df) if bound_rows <= max_rows else df
