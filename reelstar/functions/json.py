@@ -16,11 +16,14 @@ def parse_object(df: DataFrame, text_col: str, fields: list[str], keep: list[str
     Each field becomes a text column: strings unquoted, numbers and booleans in
     their JSON spelling, JSON null or an absent field as NULL.  ``corrupt`` is
     true when the text is empty, truncated, not an object (``null``, ``[]``) or
-    has trailing text; then every field is NULL.  The parse runs once per row.
+    has trailing text; then every field is NULL.  Each text is decoded once.
     """
     schema = text_struct(fields).add(_CORRUPT, "string")
     opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-    parsed = df.select(*keep, F.col(text_col).alias("_text"), F.from_json(text_col, schema, opts).alias("_obj"))
+    # The decoded object is a generator output, so filters on it (e.g. ``~corrupt``)
+    # stay above the decode instead of being rewritten into a second decode below it.
+    decoded = F.struct(F.from_json(text_col, schema, opts).alias("_obj"))
+    parsed = df.select(*keep, F.col(text_col).alias("_text"), F.inline(F.array(decoded)))
     corrupt = (
         F.col("_obj").isNull()
         | F.col(f"_obj.{_CORRUPT}").isNotNull()

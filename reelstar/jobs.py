@@ -13,9 +13,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstar.operators import scan, star
+from reelstar.operators import checks, enrich, history, reports, scan, star, warehouse
 from reelstar.operators.sizing import broadcast_if_bounded
+from reelstar.plans import daily, state
+from reelstar.schemas import WAREHOUSE
+from reelstar.session import run_dir
 from reelstar.sources.landing import Landing
+from reelstar.sources.sinks import write_parquet_overwrite
 
 
 def _ids(land: Landing) -> DataFrame:
@@ -131,3 +135,275 @@ def fact_engagement(spark: SparkSession, landing_dir: str, run_ts: datetime | No
 def fact_engagement_latest(spark: SparkSession, landing_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Engagement fact reduced to each media-visitor pair's newest snapshot."""
     return star.fact_engagement_latest(_visitors(Landing(spark, landing_dir)), run_ts)
+
+
+# ---------------------------------------------------------------- reports
+
+def table_row_count(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Row count of the engagement fact as built."""
+    return reports.row_count(star.fact_records(_visitors(Landing(spark, landing_dir))))
+
+
+def row_count_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Row counts of the three star tables as built."""
+    land = Landing(spark, landing_dir)
+    visitors = _visitors(land)
+    return reports.row_count_report({
+        "dim_media": star.dedup_media(_media(land)),
+        "dim_visitor": star.dedup_visitors(visitors),
+        "fact_engagement": star.fact_records(visitors),
+    })
+
+
+def top_visitors(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The five visitors with the most plays, with browser and platform."""
+    return reports.top_visitors(dim_visitor_profile(spark, landing_dir))
+
+
+def visitors_by_country(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Visitors per country code in the visitor dimension."""
+    return reports.visitors_by_country(dim_visitor(spark, landing_dir))
+
+
+def new_visitors_by_date(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Visitors per calendar date first seen."""
+    return reports.new_visitors_by_date(dim_visitor_profile(spark, landing_dir))
+
+
+def engagement_by_date_media(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Current plays and loads per first-seen date and media."""
+    return reports.engagement_by_date_media(fact_engagement_latest(spark, landing_dir))
+
+
+def approx_distinct_visitors(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Estimated distinct visitors per media and snapshot."""
+    return reports.approx_distinct_visitors(_visitors(Landing(spark, landing_dir)))
+
+
+def fan_out_visitors(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every visitor of an account's feed paired with every listed media of that account."""
+    land = Landing(spark, landing_dir)
+    accounts = broadcast_if_bounded(scan.filter_media_ids(land.media_list), land.media_list_rows)
+    return reports.fan_out_visitors(_visitors(land), accounts)
+
+
+def media_metrics_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Typed metric history of every listed media with plays gained per snapshot."""
+    return history.media_metrics_history(_media(Landing(spark, landing_dir)))
+
+
+def visitor_play_deltas(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each visitor's cumulative plays per snapshot and the growth since the previous one."""
+    return history.visitor_play_deltas(_visitors(Landing(spark, landing_dir)))
+
+
+def stamp_ingested_at(spark: SparkSession, landing_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Rows per star table and ingest time: every row carries the run's own time."""
+    run_ts = star.run_clock(run_ts)
+    land = Landing(spark, landing_dir)
+    visitors = _visitors(land)
+    tables = {
+        "dim_media": star.dim_media(_media(land), run_ts),
+        "dim_visitor_profile": star.dim_visitor_profile(visitors, run_ts),
+        "fact_engagement": star.fact_engagement(visitors, run_ts),
+    }
+    parts = [df.groupBy("ingested_at").agg(F.count(F.lit(1)).alias("rows"))
+             .select(F.lit(name).alias("table_name"), "ingested_at", "rows") for name, df in tables.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def surrogate_key(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Summary of the fact's surrogate ids: rows, distinct ids and NULL ids."""
+    fact = fact_engagement(spark, landing_dir)
+    return fact.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("engagement_id").alias("distinct_ids"),
+        F.count_if(F.col("engagement_id").isNull()).cast("bigint").alias("null_ids"),
+    )
+
+
+# ---------------------------------------------------------------- checks
+
+def check_rate_bounds(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Media whose play rate lies outside [0, 1]."""
+    return checks.check_rate_bounds(dim_media(spark, landing_dir))
+
+
+def check_required_fields(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Media whose newest snapshot lacks a usable value, per metric."""
+    return checks.check_required_fields(dim_media(spark, landing_dir))
+
+
+def check_primary_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """NULL or repeated keys in both dimensions."""
+    return checks.check_primary_keys({
+        "dim_media": (dim_media(spark, landing_dir), "media_id"),
+        "dim_visitor": (dim_visitor(spark, landing_dir), "visitor_id"),
+    })
+
+
+def check_cast_failures(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Present raw values that could not be typed, per feed and field."""
+    land = Landing(spark, landing_dir)
+    return checks.check_cast_failures(scan.scan_media_files(land.media_files),
+                                      scan.scan_visitor_lines(land.visitor_lines))
+
+
+def check_repeated_records(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Visitor files in which paging repeated records."""
+    land = Landing(spark, landing_dir)
+    return checks.check_repeated_records(scan.scan_visitor_lines(land.visitor_lines, keep_record=True))
+
+
+def check_snapshot_completeness(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Media snapshots that landed only one of their two feeds."""
+    land = Landing(spark, landing_dir)
+    return checks.check_snapshot_completeness(land.media_files, land.visitor_lines)
+
+
+def late_file_report(spark: SparkSession, landing_dir: str, hours: float = 24.0) -> DataFrame:
+    """Landed files written more than a day after their run stamp."""
+    land = Landing(spark, landing_dir)
+    return checks.late_file_report(land.media_files, land.visitor_lines, hours)
+
+
+def check_unlanded_media(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Listed media for which no statistics file ever landed."""
+    land = Landing(spark, landing_dir)
+    return checks.check_unlanded_media(scan.filter_media_ids(land.media_list), land.media_files)
+
+
+# ---------------------------------------------------------------- bookmarks
+
+def read_run_state(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each listed media's last successful ingest time from its bookmark, NULL when none."""
+    land = Landing(spark, landing_dir)
+    return state.read_run_state(scan.listed_media_ids(land.media_list), land.run_state)
+
+
+def incremental_snapshots(spark: SparkSession, landing_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Fact rows of snapshots newer than each media's ingest bookmark."""
+    land = Landing(spark, landing_dir)
+    marks = state.read_run_state(scan.listed_media_ids(land.media_list), land.run_state)
+    return state.incremental_snapshots(fact_engagement(spark, landing_dir, run_ts), marks, land.media_list_rows)
+
+
+# ---------------------------------------------------------------- warehouse
+
+def _staged_star(spark: SparkSession, landing_dir: str, run_ts: datetime | None) -> dict[str, DataFrame]:
+    run_ts = star.run_clock(run_ts)
+    land = Landing(spark, landing_dir)
+    visitors = _visitors(land)
+    return {
+        "dim_media": star.dim_media(_media(land), run_ts),
+        "dim_visitor": star.dim_visitor_profile(visitors, run_ts),
+        "fact_engagement": star.fact_engagement(visitors, run_ts),
+    }
+
+
+def conform_dim_media(spark: SparkSession, landing_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Media dimension with the warehouse's columns, order and types."""
+    return warehouse.conform_dim_media(dim_media(spark, landing_dir, run_ts))
+
+
+def conform_dim_visitor(spark: SparkSession, landing_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Full visitor dimension with the warehouse's twelve columns."""
+    return warehouse.conform_dim_visitor(dim_visitor_profile(spark, landing_dir, run_ts))
+
+
+def conform_fact_engagement(spark: SparkSession, landing_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Engagement fact with the warehouse's seven columns, matched by name."""
+    return warehouse.conform_fact_engagement(fact_engagement(spark, landing_dir, run_ts))
+
+
+def check_varchar_lengths(spark: SparkSession, landing_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Staged text values longer than their declared warehouse column."""
+    staged = _staged_star(spark, landing_dir, run_ts)
+    conformed = {name: warehouse.conform(df, WAREHOUSE[name]) for name, df in staged.items()}
+    return warehouse.check_varchar_lengths(conformed)
+
+
+def create_star_schema(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Create the warehouse star (idempotently) and list its declared columns.
+
+    The landing folder is not read: the star's shape is fixed by the declaration.
+    """
+    wh = warehouse.Warehouse(spark, run_dir(spark, "warehouse"))
+    wh.create_star_schema()
+    return wh.create_star_schema()
+
+
+def full_reload(spark: SparkSession, landing_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Replace the warehouse star with the newly built tables; rows that fail are set aside."""
+    run_ts = star.run_clock(run_ts)
+    wh = warehouse.Warehouse(spark, run_dir(spark, "warehouse"))
+    result = wh.full_reload(_staged_star(spark, landing_dir, run_ts), batch=run_ts.strftime("%Y%m%d_%H%M%S"))
+    return spark.createDataFrame(result.collect(), result.schema)
+
+
+def load_parquet_table(spark: SparkSession, landing_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Append the processed fact to the (new, empty) warehouse fact by name; return its rows."""
+    run_ts = star.run_clock(run_ts)
+    root = run_dir(spark, "load")
+    processed = f"{root}/processed/fact_engagement"
+    write_parquet_overwrite(star.fact_engagement(_visitors(Landing(spark, landing_dir)), run_ts), processed)
+    wh = warehouse.Warehouse(spark, f"{root}/warehouse")
+    wh.create_star_schema()
+    wh.append("fact_engagement", spark.read.parquet(processed), batch=run_ts.strftime("%Y%m%d_%H%M%S"))
+    return wh.read("fact_engagement")
+
+
+def table_layout(spark: SparkSession, landing_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Store the loaded star bucketed and sorted as declared; return row counts per table."""
+    run_ts = star.run_clock(run_ts)
+    root = run_dir(spark, "layout")
+    wh = warehouse.Warehouse(spark, f"{root}/warehouse")
+    wh.full_reload(_staged_star(spark, landing_dir, run_ts), batch=run_ts.strftime("%Y%m%d_%H%M%S"))
+    database = "reelstar_" + root.rsplit("-", 1)[-1]
+    names = warehouse.store_layout(spark, wh, database, f"{root}/layout")
+    return reports.row_count_report({t: spark.table(q) for t, q in names.items()})
+
+
+def sink_parquet_overwrite(spark: SparkSession, landing_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Write the fact to a Parquet folder, replacing it, and report the rows written."""
+    folder = f"{run_dir(spark, 'sink')}/fact_engagement"
+    rows = write_parquet_overwrite(fact_engagement(spark, landing_dir, run_ts), folder)
+    return spark.createDataFrame([("fact_engagement", rows)], "folder string, rows bigint")
+
+
+def transform_run(spark: SparkSession, landing_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Daily transform into a new processed folder; row counts per written folder."""
+    return daily.transform_run(spark, landing_dir, f"{run_dir(spark, 'processed')}", run_ts)
+
+
+def load_run(spark: SparkSession, landing_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Daily transform then load into a new warehouse; warehouse row counts after the load."""
+    run_ts = star.run_clock(run_ts)
+    root = run_dir(spark, "daily")
+    daily.transform_run(spark, landing_dir, f"{root}/processed", run_ts)
+    counts, _ = daily.load_run(spark, f"{root}/processed", f"{root}/warehouse", run_ts.strftime("%Y%m%d_%H%M%S"))
+    return counts
+
+
+def daily_refresh(spark: SparkSession, landing_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Transform and load end to end; the five loaded visitors with the most plays."""
+    root = run_dir(spark, "daily")
+    top = daily.daily_refresh(spark, landing_dir, f"{root}/processed", f"{root}/warehouse", run_ts)
+    return spark.createDataFrame(top.collect(), top.schema)
+
+
+def fact_with_visitor_profile(spark: SparkSession, landing_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Fact rows enriched with browser, platform, country and device from the visitor dimension.
+
+    Both tables are stored bucketed alike on ``visitor_id`` (the declared
+    co-location), so the join itself reads matching buckets side by side
+    with no exchange of the fact.
+    """
+    run_ts = star.run_clock(run_ts)
+    land = Landing(spark, landing_dir)
+    visitors = _visitors(land)
+    root = run_dir(spark, "enrich")
+    database = "reelstar_" + root.rsplit("-", 1)[-1]
+    names = enrich.store_colocated(
+        spark, star.fact_engagement(visitors, run_ts), star.dim_visitor_profile(visitors, run_ts), database, root)
+    return enrich.enrich_facts(spark.table(names["fact"]), spark.table(names["dim"]))

@@ -108,4 +108,15 @@ visitor_typed AS (
 ),
 visitor_ok AS (
   SELECT * FROM visitor_typed WHERE NOT corrupt AND media_id IN (SELECT media_id FROM ids)
+),
+dm AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY media_id ORDER BY snapshot_ts DESC, path) AS rn FROM media_ok
+  ) WHERE rn = 1
+),
+dv AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY visitor_key ORDER BY snapshot_ts DESC, media_id, path, line) AS rn
+    FROM visitor_ok
+  ) WHERE rn = 1
 )

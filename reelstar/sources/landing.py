@@ -36,11 +36,11 @@ class Landing:
 
     @property
     def media_files(self) -> DataFrame:
-        return self.table(MEDIA_FILES)
+        return spread(self.table(MEDIA_FILES), ["path"])
 
     @property
     def visitor_lines(self) -> DataFrame:
-        return self.table(VISITOR_LINES)
+        return spread(self.table(VISITOR_LINES), ["path", "line"])
 
     @property
     def run_state(self) -> DataFrame:
@@ -52,6 +52,20 @@ class Landing:
         return self.media_list.count()
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Give a parse-heavy scan at least one split per core.
+
+    A landing table stored as a few large row groups scans as a few tasks, and
+    decoding JSON would then run on a few cores.  Only such scans are
+    redistributed, hashed on the row identity ``keys`` (deterministic on task
+    retry without the local sort a round-robin split needs); a scan that
+    already has a split per core, as any large landing zone does, is returned
+    unchanged with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, *keys) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_raw_media_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Landed statistics files, one row per file: (path, body, modified_at).
 
