@@ -8,17 +8,21 @@ what they wrote, read back.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.operators import checks, enrich, history, reports, scan, star, warehouse
 from reelstar.operators.sizing import broadcast_if_bounded
-from reelstar.plans import daily, state
+from reelstar.functions.times import STAMP_PATTERN, utc_text
+from reelstar.plans import daily, merge, state
+from reelstar.plans.incremental import IncrementalStar
 from reelstar.schemas import WAREHOUSE
 from reelstar.session import run_dir
-from reelstar.sources.landing import Landing
+from reelstar.sources import sinks
+from reelstar.sources.landing import Landing, read_raw_visitor_files
+from reelstar.sources.tables import TableSet
 from reelstar.sources.sinks import write_parquet_overwrite
 
 
@@ -407,3 +411,69 @@ def fact_with_visitor_profile(spark: SparkSession, landing_dir: str, run_ts: dat
     names = enrich.store_colocated(
         spark, star.fact_engagement(visitors, run_ts), star.dim_visitor_profile(visitors, run_ts), database, root)
     return enrich.enrich_facts(spark.table(names["fact"]), spark.table(names["dim"]))
+
+
+# ---------------------------------------------------------------- incremental state and merges
+
+MERGE_CUTOFF = datetime(2025, 3, 20, tzinfo=timezone.utc)
+
+
+def save_run_state(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Bookmark each listed media at its newest run whose two feeds both landed; saved rows, read back.
+
+    The save runs twice: the second finds nothing new and appends nothing.
+    """
+    land = Landing(spark, landing_dir)
+    marks = state.completed_runs(scan.listed_media_ids(land.media_list), land.media_files, land.visitor_lines)
+    tables = TableSet(spark, run_dir(spark, "state"))
+    state.save_run_state(tables, marks)
+    state.save_run_state(tables, marks)
+    return tables.read(state.STATE_TABLE)
+
+
+def _split_merge(spark, name, build, candidates, key, columns, cutoff, run_ts, run_ts2):
+    run_ts = star.run_clock(run_ts)
+    run_ts2 = star.run_clock(run_ts2) if run_ts2 is not None else run_ts + timedelta(days=1)
+    tables = TableSet(spark, run_dir(spark, f"upsert-{name}"))
+    cut = star.ts_literal(cutoff)
+    tables.replace(name, build(candidates.where(F.col("snapshot_ts") <= cut), run_ts))
+    incoming = build(candidates.where(F.col("snapshot_ts") > cut), run_ts2)
+    for _ in range(2):  # merging the same batch again changes nothing
+        merged = merge.merge_newest(tables.read(name), incoming, key).select(*incoming.columns)
+        tables.replace(name, merged)
+    return tables.read(name).select(*columns)
+
+
+def upsert_dim_media(spark: SparkSession, landing_dir: str, run_ts: datetime | None = None,
+                     run_ts2: datetime | None = None, cutoff: datetime = MERGE_CUTOFF) -> DataFrame:
+    """Media dimension built from files up to ``cutoff``, then merged with the later files."""
+    return _split_merge(spark, "dim_media", merge.media_batch, _media(Landing(spark, landing_dir)), "media_id",
+                        merge.MEDIA_COLUMNS, cutoff, run_ts, run_ts2)
+
+
+def upsert_dim_visitor(spark: SparkSession, landing_dir: str, run_ts: datetime | None = None,
+                       run_ts2: datetime | None = None, cutoff: datetime = MERGE_CUTOFF) -> DataFrame:
+    """Full visitor dimension built from records up to ``cutoff``, then merged with the later ones."""
+    return _split_merge(spark, "dim_visitor", merge.visitor_batch, _visitors(Landing(spark, landing_dir)),
+                        "visitor_id", merge.VISITOR_COLUMNS, cutoff, run_ts, run_ts2)
+
+
+def land_raw_snapshot(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Re-land readable visitor records as partitioned JSON Lines; records per written folder, read back."""
+    land = Landing(spark, landing_dir)
+    recs = (scan.scan_visitor_lines(land.visitor_lines, keep_record=True).where(~F.col("corrupt"))
+            .select("path", "line", "media_id", "snapshot_ts", "record").distinct())
+    root = f"{run_dir(spark, 'landed')}/visitors"
+    sinks.land_visitor_records(recs, root)
+    back = scan.with_lineage(read_raw_visitor_files(spark, root))
+    return back.groupBy("media_id", utc_text(F.col("snapshot_ts"), STAMP_PATTERN).alias("stamp")).agg(
+        F.count(F.lit(1)).alias("records"))
+
+
+def incremental_refresh(spark: SparkSession, landing_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Refresh the star from files not yet processed; a rerun with nothing new adds nothing."""
+    land = Landing(spark, landing_dir)
+    inc = IncrementalStar(spark, run_dir(spark, "incremental"))
+    for _ in range(2):
+        inc.refresh(land.media_list, land.media_files, land.visitor_lines, run_ts, land.media_list_rows)
+    return inc.row_counts()

@@ -41,9 +41,10 @@ def ts_literal(ts: datetime) -> Column:
 
 # ---------------------------------------------------------------- media
 
-def cast_metrics(files: DataFrame) -> DataFrame:
+def cast_metrics(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type the six metrics: counts by the integer rule, rates and hours by the double rule."""
     return files.select(
+        *keep,
         "path", "media_id", "snapshot_ts",
         as_int(F.col("load_count")).alias("load_count"),
         as_int(F.col("play_count")).alias("play_count"),
@@ -108,7 +109,7 @@ def dim_visitor(candidates: DataFrame) -> DataFrame:
     ).select(*DIM_VISITOR_COLUMNS)
 
 
-def profile_columns(rec: DataFrame, ingested_at: Column) -> DataFrame:
+def profile_columns(rec: DataFrame, ingested_at: Column, keep: tuple[str, ...] = ()) -> DataFrame:
     """Shape winning visitor records into the full visitor dimension."""
     return rec.select(
         F.col("visitor_key").alias("visitor_id"),
@@ -123,7 +124,8 @@ def profile_columns(rec: DataFrame, ingested_at: Column) -> DataFrame:
         "visitor_name", "visitor_email",
         ingested_at.alias("ingested_at"),
         "snapshot_ts",
-    ).select(*DIM_VISITOR_PROFILE_COLUMNS)
+        *keep,
+    ).select(*DIM_VISITOR_PROFILE_COLUMNS, *keep)
 
 
 def dim_visitor_profile(candidates: DataFrame, run_ts: datetime | None = None) -> DataFrame:

@@ -60,3 +60,27 @@ def incremental_snapshots(fact: DataFrame, state: DataFrame, bound_rows: int) ->
     joined = fact.join(marks, "media_id", "left")
     keep = F.col("last_run").isNull() | (F.col("snapshot_ts") > F.col("last_run"))
     return joined.where(keep).select(*fact.columns)
+
+
+STATE_TABLE = "run_state"
+
+
+def save_run_state(tables, bookmarks: DataFrame) -> int:
+    """Append bookmarks that are not stored yet to the ``run_state`` table of ``tables``.
+
+    ``bookmarks`` comes from :func:`completed_runs`, so a media is bookmarked only
+    at a stamp where both its feeds landed, and each media stands alone: one
+    media without a complete run does not hold back the others.  Returns the
+    number of rows appended (0 when nothing is new).
+    """
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("media_id", T.StringType()), T.StructField("last_run", T.TimestampType())])
+    tables.create(STATE_TABLE, schema)
+    fresh = new_bookmarks(bookmarks.select("media_id", "last_run"), tables.read(STATE_TABLE))
+    return tables.append(STATE_TABLE, fresh)
+
+
+def latest_saved_state(tables) -> DataFrame:
+    """The newest stored bookmark per media."""
+    return tables.read(STATE_TABLE).groupBy("media_id").agg(F.max("last_run").alias("last_run"))
