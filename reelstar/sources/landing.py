@@ -73,11 +73,7 @@ def read_raw_media_files(spark: SparkSession, paths: list[str] | str) -> DataFra
     bodies come through unchanged; typing happens later with a fixed schema.
     """
     df = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(paths)
-    return df.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("value").alias("body"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-    )
+    return media_files_of_files(df)
 
 
 def read_raw_visitor_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
@@ -88,6 +84,11 @@ def read_raw_visitor_files(spark: SparkSession, paths: list[str] | str) -> DataF
     task, so writers keep part files bounded (see ``land_visitor_records``).
     """
     df = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(paths)
+    return visitor_records_of_files(df)
+
+
+def visitor_records_of_files(df: DataFrame) -> DataFrame:
+    """Split whole visitor files (``value`` plus file metadata) into numbered records."""
     df = df.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("value").alias("text"),
@@ -100,3 +101,12 @@ def read_raw_visitor_files(spark: SparkSession, paths: list[str] | str) -> DataF
     return df.select("path", "modified_at", F.posexplode(items).alias("pos", "record")).select(
         "path", (F.col("pos") + 1).cast("bigint").alias("line"), "record", "modified_at"
     )
+
+
+def media_files_of_files(df: DataFrame) -> DataFrame:
+    """Whole statistics files (``value`` plus file metadata) as (path, body, modified_at)."""
+    return df.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("value").alias("body"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+    )
