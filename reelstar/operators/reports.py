@@ -83,3 +83,13 @@ def fan_out_visitors(candidates: DataFrame, id_accounts: DataFrame) -> DataFrame
         .distinct()
     )
     return visitors.join(accounts, "account_id").select("account_id", "media_id", "visitor_id")
+
+
+def fan_out_pairs(feeds: DataFrame, media: DataFrame) -> DataFrame:
+    """Give every record of an account's feed to each listed media of that account.
+
+    ``feeds`` has ``account_id`` and ``record``; ``media`` has ``media_id`` and
+    ``account_id`` (the small, bounded side).
+    """
+    return feeds.join(media.select("media_id", "account_id"), "account_id").select("media_id", "account_id",
+                                                                                  "record")

@@ -60,3 +60,22 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per session).
+
+    Stages that run Python on executors (remote fetches) need the package
+    there.  Installed clusters already have it; otherwise the package is
+    zipped into the shared folder and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_reelstar_shipped", False):
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="reelstar-zip-"), "reelstar"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
+    sc.addPyFile(archive)
+    sc._reelstar_shipped = True
