@@ -7,6 +7,8 @@ listings; data always moves through DataFrame readers and writers.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -31,7 +33,7 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file atomically: write a sibling, then rename over the target."""
     fs, p = _fs(spark, path)
-    tmp = spark._jvm.org.apache.hadoop.fs.Path(path + ".tmp")
+    tmp = spark._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
     try:
         out.write(bytearray(text.encode("utf-8")))

@@ -20,7 +20,11 @@ from reelstar.sources import files
 
 
 class TableSet:
-    """A group of tables under ``root`` sharing one manifest."""
+    """A group of tables under ``root`` sharing one manifest.
+
+    One writer at a time per table set: concurrent jobs (e.g. several streams)
+    each get their own table set, as each gets its own checkpoint.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
