@@ -24,11 +24,8 @@ def parse_object(df: DataFrame, text_col: str, fields: list[str], keep: list[str
     # stay above the decode instead of being rewritten into a second decode below it.
     decoded = F.struct(F.from_json(text_col, schema, opts).alias("_obj"))
     parsed = df.select(*keep, F.col(text_col).alias("_text"), F.inline(F.array(decoded)))
-    corrupt = (
-        F.col("_obj").isNull()
-        | F.col(f"_obj.{_CORRUPT}").isNotNull()
-        | ~F.col("_text").rlike(r"\}\s*$")
-    )
+    ends_object = F.rtrim(F.col("_text"), F.lit(" \t\r\n")).endswith("}")
+    corrupt = F.col("_obj").isNull() | F.col(f"_obj.{_CORRUPT}").isNotNull() | ~ends_object
     return parsed.select(
         *keep,
         *[F.when(~corrupt, F.col(f"_obj.{f}")).alias(f) for f in fields],
