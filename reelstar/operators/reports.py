@@ -55,11 +55,13 @@ def engagement_by_date_media(fact_latest: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_visitors(candidates: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_visitors(candidates: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct visitor keys per media and snapshot (HyperLogLog++).
 
-    ``rsd`` 0.01 keeps estimates well inside 10% of the exact count; sketches
-    merge map-side, so a hot media never gathers its keys in one task.
+    ``rsd`` 0.02 (4096 registers, about 3 KB per group) keeps estimates some
+    six standard errors inside 10% of the exact count.  Sketches merge
+    map-side, so only sketches, never keys, cross the network, and a hot media
+    never gathers its keys in one task.
     """
     return candidates.groupBy("media_id", "snapshot_ts").agg(
         F.approx_count_distinct("visitor_key", rsd).cast("bigint").alias("visitors")

@@ -41,9 +41,8 @@ def listed_media_ids(media_list: DataFrame) -> DataFrame:
 
 def with_lineage(df: DataFrame) -> DataFrame:
     """Add ``media_id`` and ``snapshot_ts`` read from each row's path."""
-    return df.withColumn("media_id", media_id_of(F.col("path"))).withColumn(
-        "snapshot_ts", stamp_to_ts(stamp_of(F.col("path")))
-    )
+    return df.select("*", media_id_of(F.col("path")).alias("media_id"),
+                     stamp_to_ts(stamp_of(F.col("path"))).alias("snapshot_ts"))
 
 
 def scan_media_files(media_files: DataFrame, keep_body: bool = False) -> DataFrame:

@@ -40,7 +40,7 @@ class Landing:
 
     @property
     def visitor_lines(self) -> DataFrame:
-        return spread(self.table(VISITOR_LINES), ["path", "line"])
+        return spread(self.table(VISITOR_LINES), ["path"])
 
     @property
     def run_state(self) -> DataFrame:
@@ -57,8 +57,9 @@ def spread(df: DataFrame, keys: list[str]) -> DataFrame:
 
     A landing table stored as a few large row groups scans as a few tasks, and
     decoding JSON would then run on a few cores.  Only such scans are
-    redistributed, hashed on the row identity ``keys`` (deterministic on task
-    retry without the local sort a round-robin split needs); a scan that
+    redistributed, hashed on ``keys`` (deterministic on task retry without the
+    local sort a round-robin split needs; hashing on the file path keeps each
+    file's lines together for per-file and per-snapshot work); a scan that
     already has a split per core, as any large landing zone does, is returned
     unchanged with no shuffle.
     """

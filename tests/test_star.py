@@ -106,3 +106,20 @@ def test_unlisted_and_unlanded(spark, tiny):
     assert unlanded == {"m9"}
     ids = {(r.media_id, r.account_id) for r in jobs.filter_media_ids(spark, tiny).collect()}
     assert ids == {("m1", 1), ("m2", 1), ("m9", 2), ("x" * 51, 2)}
+
+
+def test_approx_distinct_within_ten_percent(spark, sf001):
+    import duckdb
+
+    est = {(r.media_id, r.snapshot_ts): r.visitors for r in jobs.approx_distinct_visitors(spark, sf001).collect()}
+    from tests.compare import duck_connect
+    from reelstar.operators.reference_sql import SQL_DIR
+
+    landing = "\n".join(l for l in (SQL_DIR / "landing.sql").read_text().splitlines() if not l.startswith("--"))
+    con = duck_connect(sf001)
+    exact = con.execute(f"WITH {landing} SELECT media_id, timezone('UTC', snapshot_ts), count(DISTINCT visitor_key) "
+                        f"FROM visitor_ok GROUP BY ALL").fetchall()
+    assert len(exact) == len(est)
+    for media_id, ts, n in exact:
+        assert abs(est[(media_id, ts)] - n) <= 0.1 * n
+    del duckdb
