@@ -9,7 +9,9 @@ changes, rejected rows are written aside, and targets switch atomically.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,17 +111,22 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.tables.read(name)
 
-    def _split(self, name: str, staged: DataFrame, batch: str) -> tuple[str, int, int]:
-        """Write accepted rows to a new hidden segment and rejects aside; return counts."""
+    def _split(self, name: str, staged: DataFrame, batch: str) -> tuple[list[str], int, int]:
+        """Validate and write ``staged`` in one pass: accepted rows become a hidden segment,
+        rejected rows land under ``rejects/<table>/batch=<batch>``.  Returns (segments, loaded, rejected)."""
         table = WAREHOUSE[name]
         flagged = conform(staged, table).withColumn("_rejected", rejected(table))
-        seg, loaded = self.tables.write_segment(name, flagged.where(~F.col("_rejected")).drop("_rejected"))
-        rej_path = f"{self.rejects_root}/{name}/batch={batch}"
-        rej = flagged.where(F.col("_rejected")).drop("_rejected")
-        from reelstar.sources.sinks import write_parquet_overwrite
-
-        n_rej = write_parquet_overwrite(rej, rej_path)
-        return seg, loaded, n_rej
+        obs = Observation(f"split_{name}_{uuid.uuid4().hex[:8]}")
+        counted = flagged.observe(obs, F.count_if(~F.col("_rejected")).alias("loaded"),
+                                  F.count_if(F.col("_rejected")).alias("rejected"))
+        seg = f"seg-{uuid.uuid4().hex[:16]}"
+        base = f"{self.tables.root}/{name}/{seg}"
+        counted.write.mode("errorifexists").partitionBy("_rejected").parquet(base)
+        loaded, n_rej = int(obs.get["loaded"]), int(obs.get["rejected"])
+        if n_rej:
+            rej = self.spark.read.schema(warehouse_schema(table)).parquet(f"{base}/_rejected=true")
+            rej.write.mode("overwrite").parquet(f"{self.rejects_root}/{name}/batch={batch}")
+        return ([f"{seg}/_rejected=false"] if loaded else []), loaded, n_rej
 
     def full_reload(self, staged: dict[str, DataFrame], batch: str) -> DataFrame:
         """Replace all three tables with the staged rows that pass validation.
@@ -131,8 +138,8 @@ class Warehouse:
         self.create_star_schema()
         results, replace = [], {}
         for name, df in staged.items():
-            seg, loaded, n_rej = self._split(name, df, batch)
-            replace[name] = (warehouse_schema(WAREHOUSE[name]), [seg])
+            segs, loaded, n_rej = self._split(name, df, batch)
+            replace[name] = (warehouse_schema(WAREHOUSE[name]), segs)
             results.append((name, loaded, n_rej))
         self.tables.commit(replace=replace)
         return self.spark.createDataFrame(results, "table_name string, loaded bigint, rejected bigint")
@@ -140,8 +147,8 @@ class Warehouse:
     def append(self, name: str, staged: DataFrame, batch: str) -> tuple[int, int]:
         """Append the staged rows that fit to table ``name`` by column name; rejects go aside."""
         self.create_star_schema()
-        seg, loaded, n_rej = self._split(name, staged, batch)
-        self.tables.commit(append={name: [seg]})
+        segs, loaded, n_rej = self._split(name, staged, batch)
+        self.tables.commit(append={name: segs})
         return loaded, n_rej
 
     def row_counts(self) -> DataFrame:
