@@ -146,7 +146,19 @@ def fact_records(candidates: DataFrame) -> DataFrame:
     return candidates.select(*FACT_SOURCE).distinct()
 
 
-def fact_columns(rec: DataFrame, ingested_at: Column, keep: list[str] | None = None) -> DataFrame:
+def packed_ids(batch: int) -> Column:
+    """Surrogate ids unique across batches: batch, partition and row packed in 64 bits.
+
+    Holds while a batch has under 8192 partitions, each under 2^30 rows, and
+    there are under 2^20 batches.
+    """
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 30) - 1))
+    return (F.lit(batch).cast("bigint") * F.lit(1 << 43)
+            + F.spark_partition_id().cast("bigint") * F.lit(1 << 30) + row)
+
+
+def fact_columns(rec: DataFrame, ingested_at: Column, keep: list[str] | None = None,
+                 ids: Column | None = None) -> DataFrame:
     """Type fact records and give each row a 64-bit surrogate id."""
     return rec.select(
         "media_id",
@@ -156,15 +168,20 @@ def fact_columns(rec: DataFrame, ingested_at: Column, keep: list[str] | None = N
         as_int(F.col("load_count")).alias("load_count"),
         "last_active_at",
         ingested_at.alias("ingested_at"),
-        F.monotonically_increasing_id().alias("engagement_id"),
+        (F.monotonically_increasing_id() if ids is None else ids).alias("engagement_id"),
         "snapshot_ts",
         *(keep or []),
     )
 
 
-def fact_engagement(candidates: DataFrame, run_ts: datetime | None = None) -> DataFrame:
-    """One row per landed visitor record per media and snapshot (sums across media over-count)."""
-    return fact_columns(fact_records(candidates), ts_literal(run_clock(run_ts))).select(*FACT_COLUMNS)
+def fact_engagement(candidates: DataFrame, run_ts: datetime | None = None, batch: int | None = None) -> DataFrame:
+    """One row per landed visitor record per media and snapshot (sums across media over-count).
+
+    With ``batch`` the surrogate ids are packed with the batch number, so they
+    stay unique across appended batches.
+    """
+    ids = None if batch is None else packed_ids(batch)
+    return fact_columns(fact_records(candidates), ts_literal(run_clock(run_ts)), ids=ids).select(*FACT_COLUMNS)
 
 
 def fact_engagement_latest(candidates: DataFrame, run_ts: datetime | None = None) -> DataFrame:

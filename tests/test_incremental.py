@@ -32,7 +32,7 @@ def test_incremental_in_three_splits_equals_full_build(spark, odd, tmp_path):
     assert rows(inc.published("dim_visitor")) == rows(jobs.dim_visitor_profile(spark, odd, RUN))
     fact = inc.published("fact_engagement")
     assert rows(fact) == rows(jobs.fact_engagement(spark, odd, RUN))
-    assert fact.select("engagement_id").distinct().count() > 0
+    assert fact.select("engagement_id").distinct().count() == fact.count()
 
 
 def test_upsert_law(spark, odd):
