@@ -436,11 +436,10 @@ def _split_merge(spark, name, build, candidates, key, columns, cutoff, run_ts, r
     run_ts2 = star.run_clock(run_ts2) if run_ts2 is not None else run_ts + timedelta(days=1)
     tables = TableSet(spark, run_dir(spark, f"upsert-{name}"))
     cut = star.ts_literal(cutoff)
-    tables.replace(name, build(candidates.where(F.col("snapshot_ts") <= cut), run_ts))
+    merge.merge_into(tables, name, build(candidates.where(F.col("snapshot_ts") <= cut), run_ts), key)
     incoming = build(candidates.where(F.col("snapshot_ts") > cut), run_ts2)
     for _ in range(2):  # merging the same batch again changes nothing
-        merged = merge.merge_newest(tables.read(name), incoming, key).select(*incoming.columns)
-        tables.replace(name, merged)
+        merge.merge_into(tables, name, incoming, key)
     return tables.read(name).select(*columns)
 
 

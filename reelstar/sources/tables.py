@@ -52,8 +52,23 @@ class TableSet:
         segs = [f"{self.root}/{table}/{s}" for s in entry["segments"]]
         if not segs:
             return self.spark.createDataFrame([], schema)
+        bucket = entry.get("bucket")
+        if bucket and len(segs) == 1:
+            return self._read_bucketed(segs[0], schema, bucket["key"], bucket["buckets"])
         return self.spark.read.schema(schema).parquet(*segs)
 
+    def _read_bucketed(self, path: str, schema: T.StructType, key: str, buckets: int) -> DataFrame:
+        """Read a bucketed segment through a catalog entry, so scans keep its hash partitioning."""
+        name = "reelstar_" + path.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
+                       f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{path}'")
+        return self.spark.table(name)
+
+    def bucket_spec(self, table: str) -> dict | None:
+        entry = self.manifest()["tables"].get(table)
+        return entry.get("bucket") if entry else None
+
     # -- writing
     def write_segment(self, table: str, df: DataFrame) -> tuple[str, int]:
         """Write ``df`` to a new, not yet visible segment; return (segment, rows written)."""
@@ -73,15 +88,40 @@ class TableSet:
         return True
 
     def commit(self, replace: dict[str, tuple[T.StructType, list[str]]] | None = None,
-               append: dict[str, list[str]] | None = None) -> None:
-        """Atomically replace some tables' segments and append segments to others."""
+               append: dict[str, list[str]] | None = None,
+               bucketed: dict[str, tuple[T.StructType, str, str, int]] | None = None) -> None:
+        """Atomically replace some tables' segments, append segments to others, and
+        replace tables with bucketed segments ((schema, segment, key, buckets))."""
         m = self.manifest()
         for table, (schema, segs) in (replace or {}).items():
             m["tables"][table] = {"schema": json.loads(schema.json()), "segments": list(segs)}
+        for table, (schema, seg, key, n) in (bucketed or {}).items():
+            m["tables"][table] = {"schema": json.loads(schema.json()), "segments": [seg],
+                                  "bucket": {"key": key, "buckets": n}}
         for table, segs in (append or {}).items():
             m["tables"][table]["segments"] = m["tables"][table]["segments"] + list(segs)
         self._commit(m)
 
+    def write_bucketed_segment(self, table: str, df: DataFrame, key: str, buckets: int) -> tuple[str, int]:
+        """Write ``df`` bucketed and sorted by ``key`` to a new, not yet visible segment."""
+        seg = f"seg-{uuid.uuid4().hex[:16]}"
+        path = f"{self.root}/{table}/{seg}"
+        name = "reelstar_w_" + seg.replace("-", "_")
+        obs = Observation(f"rows_{seg}")
+        (df.observe(obs, F.count(F.lit(1)).alias("rows")).write.bucketBy(buckets, key).sortBy(key)
+           .option("path", path).mode("errorifexists").saveAsTable(name))
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")   # an external table: the files stay
+        return seg, int(obs.get["rows"])
+
+    def replace_bucketed(self, table: str, df: DataFrame, key: str, buckets: int) -> int:
+        """Replace ``table`` with ``df`` stored bucketed by ``key``, switched atomically."""
+        seg, rows = self.write_bucketed_segment(table, df, key, buckets)
+        m = self.manifest()
+        m["tables"][table] = {"schema": json.loads(df.schema.json()), "segments": [seg],
+                              "bucket": {"key": key, "buckets": buckets}}
+        self._commit(m)
+        return rows
+
     def replace(self, table: str, df: DataFrame) -> int:
         seg, rows = self.write_segment(table, df)
         self.commit(replace={table: (df.schema, [seg])})
