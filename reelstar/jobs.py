@@ -476,3 +476,10 @@ def incremental_refresh(spark: SparkSession, landing_dir: str, run_ts: datetime
     for _ in range(2):
         inc.refresh(land.media_list, land.media_files, land.visitor_lines, run_ts, land.media_list_rows)
     return inc.row_counts()
+
+
+def account_engagement_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per account, distinct visitors with current plays and loads, free of the per-media over-count."""
+    land = Landing(spark, landing_dir)
+    accounts = broadcast_if_bounded(scan.filter_media_ids(land.media_list), land.media_list_rows)
+    return reports.account_engagement_summary(_visitors(land), accounts)

@@ -95,3 +95,27 @@ def fan_out_pairs(feeds: DataFrame, media: DataFrame) -> DataFrame:
     """
     return feeds.join(media.select("media_id", "account_id"), "account_id").select("media_id", "account_id",
                                                                                   "record")
+
+
+def account_engagement_summary(candidates: DataFrame, id_accounts: DataFrame) -> DataFrame:
+    """Per account: distinct visitors and their current plays and loads, counted once per visitor.
+
+    The fact repeats an account's visitor list under every media, so summing it
+    over-counts; here each (account, visitor) contributes only its newest record
+    (newest snapshot, then media id, path and line).  Visitors without a key are
+    left out.  The per-visitor pick is a map-side-merged aggregation, so a hot
+    account or visitor never lands whole in one task.
+    """
+    from reelstar.functions.casts import as_bool, as_int
+    from reelstar.operators.dedup import first_by_order, newest_first
+
+    keyed = candidates.where(F.col("visitor_key").isNotNull()).join(
+        id_accounts.select("media_id", "account_id"), "media_id")
+    order = [newest_first(F.col("snapshot_ts")), F.col("media_id"), F.col("path"), F.col("line")]
+    latest = first_by_order(keyed, ["account_id", "visitor_key"], order, ["play_count", "load_count", "is_mobile"])
+    return latest.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("visitors"),
+        F.coalesce(F.sum(as_int(F.col("play_count"))), F.lit(0)).cast("bigint").alias("plays"),
+        F.coalesce(F.sum(as_int(F.col("load_count"))), F.lit(0)).cast("bigint").alias("loads"),
+        F.count_if(as_bool(F.col("is_mobile"))).cast("bigint").alias("mobile_visitors"),
+    )

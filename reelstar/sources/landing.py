@@ -22,7 +22,7 @@ from reelstar.schemas import MEDIA_FILES, MEDIA_LIST, RUN_STATE, VISITOR_LINES
 
 @dataclass
 class Landing:
-    """Readers for the four landing tables under ``root``."""
+    """Readers for the four landing tables under ``root`` (each read planned once per instance)."""
 
     spark: SparkSession
     root: str
@@ -30,19 +30,19 @@ class Landing:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
 
-    @property
+    @cached_property
     def media_list(self) -> DataFrame:
         return self.table(MEDIA_LIST)
 
-    @property
+    @cached_property
     def media_files(self) -> DataFrame:
         return spread(self.table(MEDIA_FILES), ["path"])
 
-    @property
+    @cached_property
     def visitor_lines(self) -> DataFrame:
         return spread(self.table(VISITOR_LINES), ["path"])
 
-    @property
+    @cached_property
     def run_state(self) -> DataFrame:
         return self.table(RUN_STATE)
 
