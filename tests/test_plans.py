@@ -26,3 +26,27 @@ def test_dimension_dedup_merges_map_side(spark, sf0001):
 def test_counts_do_not_decode_unused_fields(spark, sf0001):
     p = plan(jobs.tag_source_media(spark, sf0001))
     assert "from_json" not in p and "record" not in p.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_merge_shuffles_only_the_incoming_batch(spark, odd, tmp_path):
+    from pyspark.sql import functions as F
+
+    from reelstar.operators import scan
+    from reelstar.plans import merge
+    from reelstar.sources.landing import Landing
+    from reelstar.sources.tables import TableSet
+
+    land = Landing(spark, odd)
+    cands = scan.visitor_candidates(land.visitor_lines, scan.listed_media_ids(land.media_list))
+    tables = TableSet(spark, str(tmp_path / "dims"))
+    merge.merge_into(tables, "dim_visitor", merge.visitor_batch(cands.where(F.col("line") < 10), None), "visitor_id")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")   # as for a dimension too big to broadcast
+    try:
+        merged = merge.merge_by_key(tables.read("dim_visitor"), merge.visitor_batch(cands, None), "visitor_id")
+        p = plan(merged)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    lines = p[p.index("SortMergeJoin"):].split("\n")
+    scan_at = next(i for i, line in enumerate(lines) if "FileScan" in line and "reelstar_seg_" in line)
+    assert not any("Exchange" in line for line in lines[:scan_at]), lines[:scan_at]

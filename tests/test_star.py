@@ -123,3 +123,18 @@ def test_approx_distinct_within_ten_percent(spark, sf001):
     for media_id, ts, n in exact:
         assert abs(est[(media_id, ts)] - n) <= 0.1 * n
     del duckdb
+
+
+def test_hot_visitor_key_and_hot_null_key(spark, tmp_path):
+    # Made up for the test: one visitor key holds a third of all lines, NULL keys another third.
+    lines = []
+    for i in range(90):
+        stamp = f"202503{1 + i % 9:02d}_060000"
+        key = "hot" if i % 3 == 0 else (None if i % 3 == 1 else f"v{i}")
+        lines.append((vpath("m1", stamp), i + 1, visitor_record(key, i), ts(stamp)))
+    root = write_landing(spark, str(tmp_path / "hot"), [("m1", 1, ts(S1))], [], lines)
+    rows = {r.visitor_key: r for r in jobs.dedup_visitors(spark, root).collect()}
+    newest_hot = max((ln for ln in lines if ln[2].startswith('{"visitor_key": "hot"')), key=lambda ln: (ln[3], -ln[1]))
+    assert rows["hot"].line == newest_hot[1]
+    assert None in rows and len(rows) == 2 + 30
+    assert jobs.table_row_count(spark, root).collect()[0].rows == 90
