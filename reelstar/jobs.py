@@ -149,14 +149,21 @@ def table_row_count(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def row_count_report(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Row counts of the three star tables as built."""
+    """Row counts of the three star tables as built.
+
+    Both visitor-side counts come from one decode: the distinct landed records
+    counted per visitor key give the fact's rows (their sum) and the visitor
+    dimension's rows (the number of keys, the NULL key included).
+    """
     land = Landing(spark, landing_dir)
-    visitors = _visitors(land)
-    return reports.row_count_report({
-        "dim_media": star.dedup_media(_media(land)),
-        "dim_visitor": star.dedup_visitors(visitors),
-        "fact_engagement": star.fact_records(visitors),
-    })
+    per_key = star.fact_records(_visitors(land)).groupBy("visitor_key").agg(F.count(F.lit(1)).alias("n"))
+    visitors = per_key.agg(F.count(F.lit(1)).alias("dim_visitor"), F.sum("n").cast("bigint").alias("fact_engagement"))
+    media = reports.row_count(star.dedup_media(_media(land)), "dim_media")
+    pairs = F.explode(F.array(
+        F.struct(F.lit("dim_visitor").alias("table_name"), F.col("dim_visitor").alias("rows")),
+        F.struct(F.lit("fact_engagement").alias("table_name"),
+                 F.coalesce(F.col("fact_engagement"), F.lit(0)).alias("rows"))))
+    return media.unionByName(visitors.select(pairs.alias("r")).select("r.table_name", "r.rows"))
 
 
 def top_visitors(spark: SparkSession, landing_dir: str) -> DataFrame:
