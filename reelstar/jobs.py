@@ -116,26 +116,53 @@ def dedup_visitors(spark: SparkSession, landing_dir: str) -> DataFrame:
     return star.dedup_visitors(_visitors(Landing(spark, landing_dir)))
 
 
-def dim_media(spark: SparkSession, landing_dir: str, run_ts: datetime | None = None) -> DataFrame:
-    """Media dimension: newest readable snapshot of each listed media, typed."""
+def build_dim_media(spark: SparkSession, landing_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Media dimension (lazy): newest readable snapshot of each listed media, typed."""
     return star.dim_media(_media(Landing(spark, landing_dir)), run_ts)
 
 
-def dim_visitor(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Visitor dimension as the transform writes it (id, IP, country, first seen)."""
+def build_dim_visitor(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Visitor dimension as the transform writes it (lazy)."""
     return star.dim_visitor(_visitors(Landing(spark, landing_dir)))
 
 
-def dim_visitor_profile(spark: SparkSession, landing_dir: str, run_ts: datetime | None = None) -> DataFrame:
-    """Full visitor dimension with activity, device and identity columns."""
+def build_dim_visitor_profile(spark: SparkSession, landing_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Full visitor dimension (lazy)."""
     return star.dim_visitor_profile(_visitors(Landing(spark, landing_dir)), run_ts)
 
 
-def fact_engagement(spark: SparkSession, landing_dir: str, run_ts: datetime | None = None) -> DataFrame:
-    """Engagement fact: one row per landed record per media and snapshot."""
+def build_fact_engagement(spark: SparkSession, landing_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Engagement fact (lazy)."""
     return star.fact_engagement(_visitors(Landing(spark, landing_dir)), run_ts)
 
 
+def _written(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` as the Parquet folder ``name`` of a new run folder (replacing it) and read it back."""
+    folder = f"{run_dir(spark, name)}/{name}"
+    write_parquet_overwrite(df, folder, label=name)
+    return spark.read.parquet(folder)
+
+
+def dim_media(spark: SparkSession, landing_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Media dimension, written as a Parquet folder; the rows written, read back."""
+    return _written(spark, "dim_media", build_dim_media(spark, landing_dir, run_ts))
+
+
+def dim_visitor(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Visitor dimension (id, IP, country, first seen), written as a Parquet folder and read back."""
+    return _written(spark, "dim_visitor", build_dim_visitor(spark, landing_dir))
+
+
+def dim_visitor_profile(spark: SparkSession, landing_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Full visitor dimension, written as a Parquet folder and read back."""
+    return _written(spark, "dim_visitor", build_dim_visitor_profile(spark, landing_dir, run_ts))
+
+
+def fact_engagement(spark: SparkSession, landing_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Engagement fact, written as a Parquet folder and read back (one row per landed record per media and snapshot)."""
+    return _written(spark, "fact_engagement", build_fact_engagement(spark, landing_dir, run_ts))
+
+
 def fact_engagement_latest(spark: SparkSession, landing_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Engagement fact reduced to each media-visitor pair's newest snapshot."""
     return star.fact_engagement_latest(_visitors(Landing(spark, landing_dir)), run_ts)
@@ -168,17 +195,17 @@ def row_count_report(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def top_visitors(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The five visitors with the most plays, with browser and platform."""
-    return reports.top_visitors(dim_visitor_profile(spark, landing_dir))
+    return reports.top_visitors(build_dim_visitor_profile(spark, landing_dir))
 
 
 def visitors_by_country(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Visitors per country code in the visitor dimension."""
-    return reports.visitors_by_country(dim_visitor(spark, landing_dir))
+    return reports.visitors_by_country(build_dim_visitor(spark, landing_dir))
 
 
 def new_visitors_by_date(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Visitors per calendar date first seen."""
-    return reports.new_visitors_by_date(dim_visitor_profile(spark, landing_dir))
+    return reports.new_visitors_by_date(build_dim_visitor_profile(spark, landing_dir))
 
 
 def engagement_by_date_media(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -225,7 +252,7 @@ def stamp_ingested_at(spark: SparkSession, landing_dir: str, run_ts: datetime |
 
 def surrogate_key(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Summary of the fact's surrogate ids: rows, distinct ids and NULL ids."""
-    fact = fact_engagement(spark, landing_dir)
+    fact = build_fact_engagement(spark, landing_dir)
     return fact.agg(
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct("engagement_id").alias("distinct_ids"),
@@ -237,19 +264,19 @@ def surrogate_key(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def check_rate_bounds(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Media whose play rate lies outside [0, 1]."""
-    return checks.check_rate_bounds(dim_media(spark, landing_dir))
+    return checks.check_rate_bounds(build_dim_media(spark, landing_dir))
 
 
 def check_required_fields(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Media whose newest snapshot lacks a usable value, per metric."""
-    return checks.check_required_fields(dim_media(spark, landing_dir))
+    return checks.check_required_fields(build_dim_media(spark, landing_dir))
 
 
 def check_primary_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
     """NULL or repeated keys in both dimensions."""
     return checks.check_primary_keys({
-        "dim_media": (dim_media(spark, landing_dir), "media_id"),
-        "dim_visitor": (dim_visitor(spark, landing_dir), "visitor_id"),
+        "dim_media": (build_dim_media(spark, landing_dir), "media_id"),
+        "dim_visitor": (build_dim_visitor(spark, landing_dir), "visitor_id"),
     })
 
 
@@ -296,7 +323,7 @@ def incremental_snapshots(spark: SparkSession, landing_dir: str, run_ts: datetim
     """Fact rows of snapshots newer than each media's ingest bookmark."""
     land = Landing(spark, landing_dir)
     marks = state.read_run_state(scan.listed_media_ids(land.media_list), land.run_state)
-    return state.incremental_snapshots(fact_engagement(spark, landing_dir, run_ts), marks, land.media_list_rows)
+    return state.incremental_snapshots(build_fact_engagement(spark, landing_dir, run_ts), marks, land.media_list_rows)
 
 
 # ---------------------------------------------------------------- warehouse
@@ -314,17 +341,17 @@ def _staged_star(spark: SparkSession, landing_dir: str, run_ts: datetime | None)
 
 def conform_dim_media(spark: SparkSession, landing_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Media dimension with the warehouse's columns, order and types."""
-    return warehouse.conform_dim_media(dim_media(spark, landing_dir, run_ts))
+    return warehouse.conform_dim_media(build_dim_media(spark, landing_dir, run_ts))
 
 
 def conform_dim_visitor(spark: SparkSession, landing_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Full visitor dimension with the warehouse's twelve columns."""
-    return warehouse.conform_dim_visitor(dim_visitor_profile(spark, landing_dir, run_ts))
+    return warehouse.conform_dim_visitor(build_dim_visitor_profile(spark, landing_dir, run_ts))
 
 
 def conform_fact_engagement(spark: SparkSession, landing_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Engagement fact with the warehouse's seven columns, matched by name."""
-    return warehouse.conform_fact_engagement(fact_engagement(spark, landing_dir, run_ts))
+    return warehouse.conform_fact_engagement(build_fact_engagement(spark, landing_dir, run_ts))
 
 
 def check_varchar_lengths(spark: SparkSession, landing_dir: str, run_ts: datetime | None = None) -> DataFrame:
@@ -378,7 +405,7 @@ def table_layout(spark: SparkSession, landing_dir: str, run_ts: datetime | None
 def sink_parquet_overwrite(spark: SparkSession, landing_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Write the fact to a Parquet folder, replacing it, and report the rows written."""
     folder = f"{run_dir(spark, 'sink')}/fact_engagement"
-    rows = write_parquet_overwrite(fact_engagement(spark, landing_dir, run_ts), folder)
+    rows = write_parquet_overwrite(build_fact_engagement(spark, landing_dir, run_ts), folder)
     return spark.createDataFrame([("fact_engagement", rows)], "folder string, rows bigint")
 
 

@@ -10,6 +10,7 @@ atomically; ``daily_refresh`` runs both and answers the daily question.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -26,6 +27,8 @@ from reelstar.sources.sinks import write_parquet_overwrite
 
 STAR_TABLES = ["dim_media", "dim_visitor", "fact_engagement"]
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class Staged:
@@ -92,8 +95,14 @@ def load_run(spark: SparkSession, processed_dir: str, warehouse_root: str, batch
     wh = Warehouse(spark, warehouse_root)
     wh.create_star_schema()
     wh.full_reload(processed_tables(spark, processed_dir), batch)
-    counts = spark.createDataFrame(wh.row_counts().collect(), "table_name string, rows bigint")
-    return counts, reports.top_visitors(wh.read("dim_visitor"))
+    counted = wh.row_counts().collect()
+    top = reports.top_visitors(wh.read("dim_visitor"))
+    for row in counted:
+        log.info("warehouse %s: %d rows", row.table_name, row.rows)
+    for row in top.collect():
+        log.info("top visitor %d: %s (%s, %s) %s plays", row["rank"], row.visitor_id, row.browser, row.platform,
+                 row.play_count)
+    return spark.createDataFrame(counted, "table_name string, rows bigint"), top
 
 
 def daily_refresh(spark: SparkSession, landing_dir: str, processed_dir: str, warehouse_root: str,

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelstar.functions.times import STAMP_PATTERN, utc_text
 
+log = logging.getLogger(__name__)
+
 
-def write_parquet_overwrite(df: DataFrame, path: str) -> int:
-    """Replace the Parquet folder at ``path`` with ``df``; return the rows written.
+def write_parquet_overwrite(df: DataFrame, path: str, label: str | None = None) -> int:
+    """Replace the Parquet folder at ``path`` with ``df``; return (and log) the rows written.
 
     The count is observed during the write itself, so the input is not run twice.
     """
     obs = Observation("rows_written")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(obs.get["rows"])
+    rows = int(obs.get["rows"])
+    log.info("wrote %d rows of %s to %s", rows, label or "table", path)
+    return rows
 
 
 def land_visitor_records(records: DataFrame, root: str, max_records_per_file: int = 1_000_000,
