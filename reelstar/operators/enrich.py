@@ -9,13 +9,16 @@ PROFILE = ["browser", "platform", "country", "is_mobile"]
 
 
 def store_colocated(spark: SparkSession, fact: DataFrame, dim: DataFrame, database: str, location: str,
-                    buckets: int = 64, writers_per_bucket: int = 4) -> dict[str, str]:
+                    buckets: int | None = None, writers_per_bucket: int = 2) -> dict[str, str]:
     """Store the fact and the visitor dimension bucketed alike on ``visitor_id``.
 
     The fact is laid out once at write time; a bucket is written by up to
     ``writers_per_bucket`` tasks so one hot visitor id (or the NULL id) never
     lands whole on one writer.  Returns the qualified table names.
     """
+    from reelstar.operators.warehouse import default_buckets
+
+    buckets = buckets or default_buckets(spark)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     names = {}
     for label, df in (("fact", fact), ("dim", dim)):

@@ -157,8 +157,14 @@ class Warehouse:
         return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def default_buckets(spark: SparkSession) -> int:
+    """Bucket count for co-located tables: the session's shuffle parallelism (at least 8),
+    so joins and aggregations on the bucket key reuse the layout instead of reshuffling."""
+    return max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def store_layout(spark: SparkSession, warehouse: Warehouse, database: str, location: str,
-                 buckets: int = 64, writers_per_bucket: int = 4) -> dict[str, str]:
+                 buckets: int | None = None, writers_per_bucket: int = 2) -> dict[str, str]:
     """Store the warehouse star with its physical layout as catalog tables.
 
     ``dim_media`` is small and replicated: one sorted file set, joined by
@@ -168,6 +174,7 @@ def store_layout(spark: SparkSession, warehouse: Warehouse, database: str, locat
     written by up to ``writers_per_bucket`` tasks, so a hot visitor id does not
     fall to one writer.  Returns the qualified table names.
     """
+    buckets = buckets or default_buckets(spark)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     names = {}
     for t in WAREHOUSE_TABLES:

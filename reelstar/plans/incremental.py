@@ -76,7 +76,7 @@ class IncrementalStar:
         for name, incoming, key in (("dim_media", merge.media_batch(media_c, run_ts), "media_id"),
                                     ("dim_visitor", merge.visitor_batch(visitor_c, run_ts), "visitor_id")):
             spec = self.tables.bucket_spec(name)
-            n = spec["buckets"] if spec else max(64, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+            n = spec["buckets"] if spec else max(8, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
             batch_winners = incoming.cache()   # bounded by the new files of this run
             merged = (merge.merge_by_key(self.tables.read(name), batch_winners, key).select(*incoming.columns)
                       if self.tables.exists(name) else batch_winners)

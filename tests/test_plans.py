@@ -12,13 +12,13 @@ def test_top_visitors_is_a_bounded_top_k(spark, sf0001):
 
 
 def test_fact_scans_only_needed_columns_and_broadcasts_ids(spark, sf0001):
-    p = plan(jobs.fact_engagement(spark, sf0001))
+    p = plan(jobs.build_fact_engagement(spark, sf0001))
     assert "BroadcastHashJoin" in p and "LeftSemi" in p
     assert "ReadSchema: struct<path:string,line:bigint,record:string>" in p
 
 
 def test_dimension_dedup_merges_map_side(spark, sf0001):
-    p = plan(jobs.dim_visitor_profile(spark, sf0001))
+    p = plan(jobs.build_dim_visitor_profile(spark, sf0001))
     assert "partial_min" in p
     assert "Window" not in p
 
