@@ -13,7 +13,6 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelstar.functions.times import SQL_PATTERN, utc_text
 from reelstar.schemas import WAREHOUSE, WAREHOUSE_TABLES, WarehouseTable, warehouse_schema
