@@ -72,8 +72,10 @@ def read_raw_media_files(spark: SparkSession, paths: list[str] | str) -> DataFra
 
     Reads whole files as text, so both the one-document layout and pretty-printed
     bodies come through unchanged; typing happens later with a fixed schema.
+    Spark's file sources do not list zero-length files, so an empty landed file
+    yields no row here (a whitespace-only body does, and is quarantined).
     """
-    df = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(paths)
+    df = spark.read.option("recursiveFileLookup", True).text(paths, wholetext=True)
     return media_files_of_files(df)
 
 
@@ -84,7 +86,7 @@ def read_raw_visitor_files(spark: SparkSession, paths: list[str] | str) -> DataF
     one JSON array gives one row per element.  Each part file is read by one
     task, so writers keep part files bounded (see ``land_visitor_records``).
     """
-    df = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(paths)
+    df = spark.read.option("recursiveFileLookup", True).text(paths, wholetext=True)
     return visitor_records_of_files(df)
 
 
