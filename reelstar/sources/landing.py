@@ -90,19 +90,20 @@ def read_raw_visitor_files(spark: SparkSession, paths: list[str] | str) -> DataF
     return visitor_records_of_files(df)
 
 
-def visitor_records_of_files(df: DataFrame) -> DataFrame:
+def visitor_records_of_files(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Split whole visitor files (``value`` plus file metadata) into numbered records."""
     df = df.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("value").alias("text"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
+        *keep,
     )
     is_array = F.col("path").endswith(".json") & F.ltrim(F.col("text")).startswith("[")
     elements = F.from_json("text", T.ArrayType(T.StringType()))
     lines = F.split(F.regexp_replace("text", r"\n$", ""), "\n")
     items = F.when(is_array, F.coalesce(elements, F.array(F.col("text")))).otherwise(lines)
-    return df.select("path", "modified_at", F.posexplode(items).alias("pos", "record")).select(
-        "path", (F.col("pos") + 1).cast("bigint").alias("line"), "record", "modified_at"
+    return df.select("path", "modified_at", *keep, F.posexplode(items).alias("pos", "record")).select(
+        "path", (F.col("pos") + 1).cast("bigint").alias("line"), "record", "modified_at", *keep
     )
 
 
@@ -113,3 +114,15 @@ def media_files_of_files(df: DataFrame) -> DataFrame:
         F.col("value").alias("body"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
     )
+
+
+def read_partitioned_visitor_files(spark: SparkSession, root: str) -> DataFrame:
+    """Visitor files under ``root/media_id=<id>/run=<stamp>/`` with ``media_id`` and ``run`` as partition columns.
+
+    Filters on ``media_id`` or ``run`` prune folders before any file is opened
+    (they show as ``PartitionFilters`` in the plan).  Both columns are read as
+    text, so ids that look like numbers stay exact.  Returns (path, line,
+    record, modified_at, media_id, run).
+    """
+    df = spark.read.schema("value string, media_id string, run string").text(root, wholetext=True)
+    return visitor_records_of_files(df.select("value", "_metadata", "media_id", "run"), keep=("media_id", "run"))

@@ -55,3 +55,19 @@ def test_relanded_records_read_back_unchanged(spark, tmp_path):
     back = scan.with_lineage(read_raw_visitor_files(spark, str(tmp_path / "v")))
     got = sorted((r.media_id, r.snapshot_ts.strftime("%Y%m%d_%H%M%S"), r.record) for r in back.collect())
     assert got == sorted((m, t.replace("-", "").replace(" ", "_").replace(":", ""), rec) for m, t, rec in recs)
+
+
+def test_partition_columns_prune_folders(spark, tmp_path):
+    from reelstar.sources.landing import read_partitioned_visitor_files
+
+    root = tmp_path / "visitors"
+    write(root / "media_id=0042" / "run=20250301_060000" / "part-00000.jsonl", '{"visitor_key": "a"}\n')
+    write(root / "media_id=m2" / "run=20250302_060000" / "part-00000.jsonl",
+          '{"visitor_key": "b"}\n{"visitor_key": "c"}\n')
+    df = read_partitioned_visitor_files(spark, str(root)).where(F.col("media_id") == "m2")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(media_id" in plan and "(media_id" in plan
+    rows = sorted((r.media_id, r.run, r.line) for r in df.collect())
+    assert rows == [("m2", "20250302_060000", 1), ("m2", "20250302_060000", 2)]
+    ids = {r.media_id for r in read_partitioned_visitor_files(spark, str(root)).collect()}
+    assert ids == {"0042", "m2"}
