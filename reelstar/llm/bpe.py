@@ -11,8 +11,9 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,22 @@ from reelstar.session import ship_package
 SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+
+
+@cache
+def _plane_split() -> re.Pattern:
+    """SPLIT for texts of the Basic Multilingual Plane, where the standard library matches faster."""
+    every = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x10000))))
+    letters, numbers, spaces = ("".join(f"{re.escape(m[0][0])}-{re.escape(m[0][-1])}" for m in regex.finditer(p, every))
+                                for p in (r"\p{L}+", r"\p{N}+", r"\p{White_Space}+"))
+    return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^{spaces}{letters}{numbers}]+"
+                      f"|[{spaces}]+(?![^{spaces}])|[{spaces}]+")
+
+
+def split_words(text: str) -> list[str]:
+    return (_plane_split() if len(text.encode("utf-16-le")) == 2 * len(text) else SPLIT).findall(text)
+
+
 #: Texts are encoded in blocks of about so many characters, and so many words are remembered.
 BLOCK_CHARS = 6_000_000
 KNOWN_WORDS = 400_000
@@ -95,6 +112,7 @@ class ByteBpe:
         after[ends - 1] = n  # n stands for no neighbour
         before[(ends - sizes)] = n
         token, after, before = np.append(token, -1), np.append(after, n), np.append(before, n)
+        merging = np.zeros(n + 1, bool)
         positions: dict[int, list[np.ndarray]] = {}
         active: list[int] = []
 
@@ -118,7 +136,7 @@ class ByteBpe:
             rank = heapq.heappop(active)
             left, right, merged = self.merges[rank].tolist()
             lists = positions.pop(rank)
-            at = lists[0] if len(lists) == 1 else np.unique(np.concatenate(lists))
+            at = lists[0] if len(lists) == 1 else np.sort(np.concatenate(lists))
             at = at[(token[at] == left) & (token[after[at]] == right)]
             if left == right and len(at) > 1:  # of overlapping pairs every second one is merged
                 new_run = np.r_[True, after[at[:-1]] != at[1:]]
@@ -131,7 +149,11 @@ class ByteBpe:
             after[at] = after[gone]
             before[after[at]] = at
             before[n] = n
-            index(np.unique(np.concatenate([before[at], at])))
+            merging[at] = True
+            previous = before[at]
+            previous = previous[~merging[previous] & (previous < n)]
+            merging[at] = False
+            index(np.concatenate([previous, at]))
         kept = token[:n] >= 0
         counts = np.add.reduceat(kept, ends - sizes) if n else []
         packed, cuts = token[:n][kept].astype(np.int32).tobytes(), np.r_[0, np.cumsum(counts)] * 4
@@ -144,8 +166,8 @@ class ByteBpe:
         if len(known) > KNOWN_WORDS:
             known.clear()
         known.update({s: np.int32(i).tobytes() for s, i in self.special.items()})
-        words = [[w for k, part in enumerate(split(t or "")) for w in ([part] if k % 2 else SPLIT.findall(part))]
-                 if any(s in (t or "") for s in self.special) else SPLIT.findall(t or "") for t in texts]
+        words = [[w for k, part in enumerate(split(t or "")) for w in ([part] if k % 2 else split_words(part))]
+                 if any(s in (t or "") for s in self.special) else split_words(t or "") for t in texts]
         new = list(set().union(*words).difference(known))
         known.update(zip(new, self.merge_words([w.encode() for w in new])))
         return [b"".join(map(known.__getitem__, each)) for each in words]

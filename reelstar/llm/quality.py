@@ -21,9 +21,11 @@ from reelstar.llm.text import read_table, row_key, white_space_words
 BUCKETS = 10_000
 #: Trusted documents that train the target side; the raw side always counts every document.
 TRUSTED_ROWS = 5_000
-#: Least mean log-likelihood ratio of a kept document (natural logarithm, per n-gram).
-LEAST_RATIO = -0.04
+#: Least mean log-likelihood ratio of a kept document (natural logarithm, per n-gram), and what is
+#: added to it for the sampling error of n trusted documents, divided by the root of n.
+LEAST_RATIO, SAMPLING_ERROR = -0.04, -0.5
 SYMBOLS = "#*$%&|<>"
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
@@ -59,14 +61,13 @@ def measure_text(docs: DataFrame, text: str = "text") -> DataFrame:
         .withColumn("__windows", F.expr(_WINDOWS))
         .withColumn("__repeated", F.expr(_REPEATED))
         .withColumn("__repeated", F.expr(_POSITIONS))
-        .withColumns({
-            "n_words": F.size("__words").cast("long"),
-            "word_chars": F.length(F.array_join("__words", "")).cast("long"),
-            "n_symbols": (F.length(body) - F.length(plain)).cast("long"),
-            "n_dup_lines": (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long"),
-            "n_repeat_words": F.expr(_COVERED),
-        })
-        .drop("__words", "__lines", "__bits", "__windows", "__repeated")
+        # Emitted by a generator, so that filters on a measure don't move below it and repeat its work.
+        .select(*(c for c in docs.columns if c not in MEASURES), F.inline_outer(F.array(F.struct(
+            F.size("__words").cast("long").alias("n_words"),
+            F.length(F.array_join("__words", "")).cast("long").alias("word_chars"),
+            (F.length(body) - F.length(plain)).cast("long").alias("n_symbols"),
+            (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long").alias("n_dup_lines"),
+            F.expr(_COVERED).alias("n_repeat_words")))))
     )
 
 
@@ -83,8 +84,8 @@ def _grams(docs: DataFrame, text: str, *keep: Column) -> DataFrame:
 
 
 def fit_ratio(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text",
-              trusted_rows: int = TRUSTED_ROWS) -> list[float]:
-    """Log-ratio of trusted to raw probability for each n-gram bucket.
+              trusted_rows: int = TRUSTED_ROWS) -> tuple[list[float], float]:
+    """Log-ratio of trusted to raw probability for each n-gram bucket, and the least ratio to keep.
 
     ``trusted`` lists keys of trusted documents.  At most ``trusted_rows`` of them, chosen by hash,
     make the target side; the raw side counts the n-grams of all of ``docs``.  The target side is
@@ -93,6 +94,7 @@ def fit_ratio(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: st
     """
     chosen = trusted.select(F.col(key).alias("__key")).where("__key is not null").distinct()
     chosen = chosen.orderBy(F.xxhash64("__key"), "__key").limit(trusted_rows).withColumn("__target", F.lit(1))
+    n_chosen = chosen.count()
     marked = docs.select(F.col(key).alias("__key"), F.col(text).alias("__text")).join(
         F.broadcast(chosen), "__key", "left")  # at most trusted_rows keys
     grams = _grams(marked, "__text", F.col("__target")).select("__target", F.explode(F.array("one", "two")).alias("bucket"))
@@ -103,11 +105,11 @@ def fit_ratio(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: st
     for row in counts if n_target else []:  # one row a bucket
         share = row["raw"] / n_raw
         ratio[row["bucket"]] = math.log((row["target"] + BUCKETS * share) / (n_target + BUCKETS) / share)
-    return ratio
+    return ratio, LEAST_RATIO + SAMPLING_ERROR / math.sqrt(max(n_chosen, 1))
 
 
-def judge_quality(docs: DataFrame, ratio: list[float], key: str = "doc_id", text: str = "text",
-                  least_ratio: float = LEAST_RATIO) -> DataFrame:
+def judge_quality(docs: DataFrame, ratio: list[float], least_ratio: float = LEAST_RATIO, key: str = "doc_id",
+                  text: str = "text") -> DataFrame:
     """Add ``ratio`` (mean log-likelihood ratio), ``base_failed`` and ``kept`` to measured rows.
 
     ``docs`` comes from ``measure_text``.  A document fails the base rules with fewer than 50 words,
@@ -131,7 +133,7 @@ def judge_quality(docs: DataFrame, ratio: list[float], key: str = "doc_id", text
 
 def apply_quality_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Measure and judge ``docs`` against those that ``labels`` (doc_id, quality) marks as good."""
-    return judge_quality(measure_text(docs), fit_ratio(docs, labels.where("quality = 1")))
+    return judge_quality(measure_text(docs), *fit_ratio(docs, labels.where("quality = 1")))
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
