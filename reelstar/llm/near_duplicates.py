@@ -65,14 +65,17 @@ def _class(tokens: np.ndarray) -> int:
     return xxhash.xxh64_intdigest(tokens.tobytes()) - (1 << 63)
 
 
-def index_keys(tokens: np.ndarray, frequent: np.ndarray, similarity: int = SIMILARITY) -> np.ndarray:
-    """Index entries of a set; two sets that are similar enough have one in common."""
+def index_keys(tokens: np.ndarray, frequent: np.ndarray, similarity: int = SIMILARITY) -> tuple[np.ndarray, int]:
+    """Index entries of a set, and how many of them are single tokens: they come first, in order.
+
+    Two sets that are similar enough have an entry in common.
+    """
     missing = len(tokens) * (100 - similarity) // 100
     at = np.minimum(np.searchsorted(frequent, tokens), max(len(frequent) - 1, 0))
     common = frequent[at] == tokens if len(frequent) else np.zeros(len(tokens), bool)
     rare, common = tokens[~common], tokens[common]
     if len(rare) > missing:
-        return rare[:missing + 1]
+        return rare[:missing + 1], missing + 1
     keys = [rare]
     # Sets of similar size agree on at least one of these powers, and so on how tokens are grouped.
     for power in {len(tokens).bit_length(), (len(tokens) * 100 // similarity).bit_length()}:
@@ -88,7 +91,7 @@ def index_keys(tokens: np.ndarray, frequent: np.ndarray, similarity: int = SIMIL
             if not same.any():
                 break
             keys.append(_mix(_mix(token[:-apart][same]) + token[apart:][same] + np.uint64(power)))
-    return np.concatenate(keys)
+    return np.concatenate(keys), len(rare)
 
 
 def bitmap(tokens: np.ndarray) -> bytes:
@@ -134,19 +137,24 @@ def _scan(text: str, key: str, words: int) -> Callable:
 
 
 def _index(text: str, words: int, similarity: int, frequent) -> Callable:
-    """Rows of (entry, class), once for each class of a task."""
+    """Rows of (entry, class, n, place), once for each class of a task.
+
+    ``place`` counts the tokens before a single token; it is 0 for pairs.
+    """
     def run(batches: Iterator[pa.RecordBatch]):
         seen: set[int] = set()
         for batch in batches:
-            keys, classes = [np.empty(0, np.uint64)], []
+            entries, rows = [np.empty(0, np.uint64)], [np.empty((3, 0), np.int64)]
             for value in batch.column(text):
                 tokens = shingles(value.as_py(), words)
                 if len(tokens) and (name := _class(tokens)) not in seen:
                     seen.add(name)
-                    keys.append(index_keys(tokens, frequent.value, similarity))
-                    classes.append(np.full(len(keys[-1]), name, np.int64))
-            yield pa.RecordBatch.from_arrays([_signed(np.concatenate(keys)), pa.array(np.concatenate([np.empty(0, np.int64), *classes]))],
-                                             names=["entry", "class"])
+                    keys, singles = index_keys(tokens, frequent.value, similarity)
+                    place = np.arange(len(keys))
+                    entries.append(keys)
+                    rows.append(np.stack([np.full(len(keys), name), np.full(len(keys), len(tokens)), np.where(place < singles, place, 0)]))
+            yield pa.RecordBatch.from_arrays([_signed(np.concatenate(entries)), *map(pa.array, np.concatenate(rows, axis=1))],
+                                             names=["entry", "class", "n", "place"])
 
     return run
 
@@ -155,9 +163,10 @@ def _sets(text: str, words: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
             sets = [shingles(value.as_py(), words) for value in batch.column(text)]
+            names = [_class(tokens) for tokens in sets]
             ends = np.r_[0, np.cumsum([len(s) for s in sets])].astype(np.int32)
             tokens = pa.ListArray.from_arrays(ends, _signed(np.concatenate([np.empty(0, np.uint64), *sets])))
-            yield pa.RecordBatch.from_arrays([batch.column("class"), pa.array(map(len, sets), pa.int64()),
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(map(len, sets), pa.int64()),
                                               pa.array(map(bitmap, sets), pa.binary()), tokens], names=["class", "n", "bits", "tokens"])
 
     return run
@@ -250,11 +259,11 @@ def near_duplicates(docs: DataFrame, folder: str, key: str = "doc_id", text: str
     top = counts.orderBy(F.desc("n"), "token").limit(MOST_FREQUENT).select("token").toArrow()["token"].to_numpy()
     frequent = spark.sparkContext.broadcast(np.sort(top.astype(np.int64).view(np.uint64)))  # 8 bytes for each of MOST_FREQUENT
 
-    entries = rows.select("text").mapInArrow(_index("text", words, similarity, frequent), "entry long, class long")
-    shared = stage(_shared_entries(entries))
+    entries = rows.select("text").mapInArrow(_index("text", words, similarity, frequent), "entry long, class long, n long, place long")
+    shared = stage(_shared_entries(entries, similarity))
     names = members.groupBy("class").agg(F.min("doc").alias("doc"))
     wanted = names.join(shared.select("class").distinct(), "class").select("doc", "class")
-    sets = stage(rows.join(wanted, "doc").dropDuplicates(["doc"]).select("class", "text").mapInArrow(
+    sets = stage(rows.join(wanted, "doc").select("text").mapInArrow(
         _sets("text", words), "class long, n long, bits binary, tokens array<long>"))
 
     stars = shared.where("class <> leader").select(F.col("leader").alias("a"), F.col("class").alias("b")).distinct()
@@ -284,11 +293,22 @@ def near_duplicates(docs: DataFrame, folder: str, key: str = "doc_id", text: str
         F.when(F.col("class").isNull(), F.col("doc")).otherwise(F.col("component_id")).alias("component_id"))
 
 
-def _shared_entries(entries: DataFrame) -> DataFrame:
-    """Entries that two classes or more have, with the smallest class as leader."""
-    entry = Window.partitionBy("entry")
-    return entries.withColumns({"leader": F.min("class").over(entry), "last": F.max("class").over(entry)}).where(
-        "leader <> last").drop("last").distinct()
+def _shared_entries(entries: DataFrame, similarity: int) -> DataFrame:
+    """Entries (entry, class, leader) of classes that share them with one that may be similar.
+
+    In order of size, a class must have a neighbour of similar size.  Where just two classes share a
+    token, it is either not the first that they share, or as many tokens as remain after it must do.
+    """
+    entry, by_size = Window.partitionBy("entry"), Window.partitionBy("entry").orderBy("n", "class")
+    near = lambda other: F.coalesce(
+        (100 * F.least("n", other["n"]) >= similarity * F.greatest("n", other["n"])) & ((F.col("size") > 2) | (
+            (100 + similarity) * F.least(F.col("n") - F.col("place"), other["n"] - other["place"]) >= similarity * (F.col("n") + other["n"]))),
+        F.lit(False))
+    each = F.struct("n", "place")
+    shared = entries.withColumns({"before": F.lag(each).over(by_size), "after": F.lead(each).over(by_size)}).withColumns(
+        {"size": F.count("*").over(entry), "low": F.min("class").over(entry), "high": F.max("class").over(entry)})
+    kept = shared.where("low <> high").where(near(F.col("before")) | near(F.col("after"))).select("entry", "class").distinct()
+    return kept.withColumn("leader", F.min("class").over(entry))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
