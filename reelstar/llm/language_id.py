@@ -41,8 +41,10 @@ def ngram_features(text: str) -> np.ndarray:
 
 def codewords(n: int) -> np.ndarray:
     """A row of +1 and -1 for each of ``n`` languages: every split in two for up to five, else random ones."""
+    if n < 2:
+        return np.ones((n, 0), np.float32)
     if n <= 5:
-        splits = [[1 if i == 0 or s >> (i - 1) & 1 else -1 for i in range(n)] for s in range(2 ** max(n - 1, 0) - 1)]
+        splits = [[1 if i == 0 or s >> (i - 1) & 1 else -1 for i in range(n)] for s in range(2 ** (n - 1) - 1)]
         return np.array(splits, np.float32).reshape(-1, n).T
     random = np.random.default_rng(0)
     bits = 10 * int(np.ceil(np.log2(n)))

@@ -33,8 +33,8 @@ SIMILARITY = 80
 FREQUENT = 48
 MOST_FREQUENT = 1 << 20
 BLOCK_TOKENS = 2_000_000
-#: Members of one index entry that are compared at a time, and bits of a set's bitmap.
-TILE, BITMAP = 2_048, 2_048
+#: Members of one index entry that are compared at a time, and least and most bits of a set's bitmap.
+TILE, BITMAP = 2_048, (512, 1 << 16)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -95,8 +95,35 @@ def index_keys(tokens: np.ndarray, frequent: np.ndarray, similarity: int = SIMIL
 
 
 def bitmap(tokens: np.ndarray) -> bytes:
-    """A bit for each hash class, set if it holds an odd number of tokens: two sets differ in as many tokens as bits at least."""
-    return np.packbits(np.bincount((tokens % np.uint64(BITMAP)).astype(np.int64), minlength=BITMAP) & 1 == 1).tobytes()
+    """A bit for each hash class, set if it holds an odd number of tokens; two to four bits a token."""
+    size = min(max(1 << (2 * len(tokens)).bit_length(), BITMAP[0]), BITMAP[1])
+    return np.packbits(np.bincount((tokens % np.uint64(size)).astype(np.int64), minlength=size) & 1 == 1).tobytes()
+
+
+def _fold(bits: np.ndarray, words: int) -> np.ndarray:
+    """The bitmap that the same set has with fewer hash classes."""
+    while len(bits) > words:
+        bits = bits[:len(bits) // 2] ^ bits[len(bits) // 2:]
+    return bits
+
+
+def _possible(n, m, apart, similarity: int):
+    """Whether sets of ``n`` and ``m`` tokens that differ in ``apart`` or more can be similar enough."""
+    return 100 * (n + m - apart) >= similarity * (n + m + apart)
+
+
+def _may_link(similarity: int) -> Callable:
+    """Pairs (a, b) that length and bitmaps allow."""
+    def run(batches: Iterator[pa.RecordBatch]):
+        for batch in batches:
+            keep = []
+            for n, m, x, y in zip(*(batch.column(c).to_pylist() for c in ("n_a", "n_b", "bits_a", "bits_b"))):
+                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+                words = min(len(x), len(y))
+                keep.append(_possible(n, m, int(np.bitwise_count(_fold(x, words) ^ _fold(y, words)).sum()), similarity))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return run
 
 
 def _signed(tokens: np.ndarray) -> pa.Array:
@@ -178,17 +205,22 @@ def _tile_pairs(similarity: int) -> Callable:
     Rows come sorted by tile; a tile has 2 * TILE members at most.
     """
     def pairs(tile: pa.Table) -> Iterator[pa.RecordBatch]:
-        name, part, n = (tile.column(c).to_numpy() for c in ("class", "component", "n"))
-        side, whole = tile.column("side").to_numpy(), tile.column("whole")[0].as_py()
-        bits = np.frombuffer(b"".join(tile.column("bits").to_pylist()), np.uint64).reshape(len(n), -1)
-        for i in range(len(n)):
-            other = np.flatnonzero((part != part[i]) & (name > name[i]) & (100 * np.minimum(n, n[i]) >= similarity * np.maximum(n, n[i]))
-                                   & (whole | (side != side[i])))
-            apart = np.bitwise_count(bits[other] ^ bits[i]).sum(1)
-            # With d tokens apart the sets share (n + m - d) / 2 of (n + m + d) / 2.
-            other = other[100 * (n[other] + n[i] - apart.astype(np.int64)) >= similarity * (n[other] + n[i] + apart.astype(np.int64))]
-            if len(other):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(other), name[i])), pa.array(name[other])], names=["a", "b"])
+        name, part, n, side = (tile.column(c).to_numpy() for c in ("class", "component", "n", "side"))
+        whole = tile.column("whole")[0].as_py()
+        bits = [np.frombuffer(b, np.uint64) for b in tile.column("bits").to_pylist()]
+        words = np.array([len(b) for b in bits])
+        for size in np.unique(words):  # sets of similar size have bitmaps of one size or of two in a row
+            near = np.flatnonzero((words == size) | (words == 2 * size))
+            table = np.stack([_fold(bits[i], size) for i in near])
+            for at, i in enumerate(near):
+                if words[i] != size:
+                    continue
+                fits = ((words[near] > size) | (name[near] > name[i])) & (part[near] != part[i]) & (whole | (side[near] != side[i]))
+                other = np.flatnonzero(fits & (100 * np.minimum(n[near], n[i]) >= similarity * np.maximum(n[near], n[i])))
+                apart = np.bitwise_count(table[other] ^ table[at]).sum(1, dtype=np.int64)
+                found = name[near[other[_possible(n[near[other]], n[i], apart, similarity)]]]
+                if len(found):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(found, name[i])), pa.array(np.maximum(found, name[i]))], names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]):
         rest = None
@@ -312,12 +344,12 @@ def _shared_entries(entries: DataFrame, similarity: int) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The pairs (a, b) of classes whose sets are similar enough."""
-    side = lambda name: sets.select(F.col("class").alias(name), F.col("n").alias(f"n_{name}"), F.col("tokens").alias(f"tokens_{name}"))
-    sizes = sets.select("class", "n")
-    possible = pairs.join(sizes.toDF("a", "na"), "a").join(sizes.toDF("b", "nb"), "b").where(
-        100 * F.least("na", "nb") >= similarity * F.greatest("na", "nb")).select("a", "b")
-    both = possible.join(side("b"), "b").join(side("a"), "a")
+    """The pairs (a, b) of classes whose sets are similar enough; bitmaps travel first, tokens only where needed."""
+    side = lambda name, *columns: sets.select(F.col("class").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
+    sized = pairs.join(side("a", "n"), "a").join(side("b", "n"), "b").where(
+        100 * F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b")).select("a", "b")
+    possible = sized.join(side("b", "n", "bits"), "b").join(side("a", "n", "bits"), "a").mapInArrow(_may_link(similarity), "a long, b long")
+    both = possible.join(side("b", "n", "tokens"), "b").join(side("a", "n", "tokens"), "a")
     shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
     return both.where(100 * shared >= similarity * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b")
 
