@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Text that starts with a calendar date followed by nothing, a 'T' or a space.
-DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ]|$)"
+DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ]|\z)"
 
 _MAX_DOUBLE = 1.7976931348623157e308
 
@@ -32,8 +32,12 @@ def as_int(text: Column) -> Column:
 
     ``3.9`` gives 3, ``"12"`` gives 12, ``"bad"`` and ``3000000000`` give NULL.
     """
-    d = F.when(is_number(text), text.try_cast("double"))
-    return F.when((d > F.lit(-2147483649.0)) & (d < F.lit(2147483648.0)), d.try_cast("int"))
+    # Without an exponent the digits before the point are the answer; a double could round 0.999... up.
+    whole = F.substring_index(text, ".", 1)
+    plain = F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("int"))
+    d = text.try_cast("double")
+    scaled = F.when((d > F.lit(-2147483649.0)) & (d < F.lit(2147483648.0)), d.try_cast("int"))
+    return F.when(is_number(text), F.when(F.lower(text).contains("e"), scaled).otherwise(plain))
 
 
 def as_bool(text: Column) -> Column:

@@ -18,14 +18,18 @@ def parse_object(df: DataFrame, text_col: str, fields: list[str], keep: list[str
     true when the text is empty, truncated, not an object (``null``, ``[]``) or
     has trailing text; then every field is NULL.  Each text is decoded once.
     """
-    schema = text_struct(fields).add(_CORRUPT, "string")
-    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+    # The text is decoded inside an outer object and an array: the array then holds one object, and
+    # the field after it is only reached if the text ended where its object does.
+    schema = f"_one array<{text_struct(fields).simpleString()}>, _end string, {_CORRUPT} string"
+    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false",
+            "allowNonNumericNumbers": "false"}
+    wrapped = F.concat(F.lit('{"_one":['), F.col(text_col), F.lit('],"_end":1}'))
     # The decoded object is a generator output, so filters on it (e.g. ``~corrupt``)
     # stay above the decode instead of being rewritten into a second decode below it.
-    decoded = F.struct(F.from_json(text_col, schema, opts).alias("_obj"))
-    parsed = df.select(*keep, F.col(text_col).alias("_text"), F.inline(F.array(decoded)))
-    ends_object = F.rtrim(F.col("_text"), F.lit(" \t\r\n")).endswith("}")
-    corrupt = F.col("_obj").isNull() | F.col(f"_obj.{_CORRUPT}").isNotNull() | ~ends_object
+    decoded = F.struct(F.from_json(wrapped, schema, opts).alias("_outer"))
+    parsed = df.select(*keep, F.inline(F.array(decoded))).withColumn("_obj", F.get("_outer._one", F.lit(0)))
+    whole = (F.size("_outer._one") == 1) & F.col("_outer._end").isNotNull() & F.col(f"_outer.{_CORRUPT}").isNull()
+    corrupt = ~F.coalesce(whole & F.col("_obj").isNotNull(), F.lit(False))
     return parsed.select(
         *keep,
         *[F.when(~corrupt, F.col(f"_obj.{f}")).alias(f) for f in fields],

@@ -22,7 +22,7 @@ def _segments(path: Column) -> Column:
 def _after(path: Column, marker: str) -> Column:
     """The path segment that starts with ``marker`` (e.g. ``media_id=``), without the marker."""
     seg = F.try_element_at(F.filter(_segments(path), lambda s: s.startswith(marker)), F.lit(1))
-    return F.when(seg.isNotNull() & (F.length(seg) > len(marker)), F.substring(seg, len(marker) + 1, 1 << 20))
+    return F.when(seg.isNotNull() & (F.length(seg) > len(marker)), F.substring(seg, len(marker) + 1, (1 << 31) - 1))
 
 
 def media_id_of(path: Column) -> Column:

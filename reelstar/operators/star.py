@@ -149,12 +149,15 @@ def fact_records(candidates: DataFrame) -> DataFrame:
 def packed_ids(batch: int) -> Column:
     """Surrogate ids unique across batches: batch, partition and row packed in 64 bits.
 
-    Holds while a batch has under 8192 partitions, each under 2^30 rows, and
-    there are under 2^20 batches.
+    Holds while a batch has at most 8192 partitions, each under 2^30 rows, and
+    there are under 2^20 batches.  A batch with more partitions fails instead of
+    repeating ids of the next one.
     """
+    part = F.spark_partition_id().cast("bigint")
+    part = F.when(part < 8192, part).otherwise(F.raise_error(F.lit("a batch of the fact has over 8192 partitions")).cast("bigint"))
     row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 30) - 1))
     return (F.lit(batch).cast("bigint") * F.lit(1 << 43)
-            + F.spark_partition_id().cast("bigint") * F.lit(1 << 30) + row)
+            + part * F.lit(1 << 30) + row)
 
 
 def fact_columns(rec: DataFrame, ingested_at: Column, keep: list[str] | None = None,

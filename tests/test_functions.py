@@ -17,9 +17,9 @@ def one_col(spark, values, fn, typ="string"):
 
 def test_integer_rule(spark):
     vals = ["3.9", "12", "bad", "3000000000", "-3.9", "1e3", "2147483647.9", "-2147483648.5", "2147483648",
-            None, "", " 12", "0x1A", "1.5d", "Infinity", "NaN", "+7", ".5", "12."]
+            None, "", " 12", "0x1A", "1.5d", "Infinity", "NaN", "+7", ".5", "12.", "12\n", "0.99999999999999999999", "-.5"]
     assert one_col(spark, vals, as_int) == [3, 12, None, None, -3, 1000, 2147483647, -2147483648, None,
-                                           None, None, None, None, None, None, None, 7, 0, 12]
+                                           None, None, None, None, None, None, None, 7, 0, 12, None, 0, 0]
 
 
 def test_double_rule(spark):
@@ -34,9 +34,10 @@ def test_bool_rule(spark):
 
 def test_date_rule_ignores_offset(spark):
     vals = ["2024-01-01T23:30:00-05:00", "nope", "", "0000-00-00", None, "2025-03-22 19:12:28",
-            "2025-02-30T00:00:00Z", "2025-03-01", "2025-03-01x", "0000-01-01"]
+            "2025-02-30T00:00:00Z", "2025-03-01", "2025-03-01x", "0000-01-01", "2025-03-01\n"]
     assert one_col(spark, vals, as_date) == [
-        dt.date(2024, 1, 1), None, None, None, None, dt.date(2025, 3, 22), None, dt.date(2025, 3, 1), None, None]
+        dt.date(2024, 1, 1), None, None, None, None, dt.date(2025, 3, 22), None, dt.date(2025, 3, 1), None, None,
+        None]
 
 
 def test_paths_both_layouts(spark):
@@ -84,3 +85,9 @@ def test_parse_object_flags_everything_but_one_object(spark):
                                                             True, True]
     assert rows[4].a is None and rows[7].a == "2"
     assert all(rows[i].a is None for i in (1, 2, 3, 5, 6, 8, 9))
+
+
+def test_parse_object_rejects_joined_and_loose_json(spark):
+    bad = ['{"a":1} {"b":2}', '{"a":1} junk}', '{"a":1}}', "{'a':1}", '{"a":NaN}', '{"a":1},{"b":2}', '{"a":1},"b":2', '{"a":1}]', None]
+    df = spark.createDataFrame([(t,) for t in bad], "t string")
+    assert parse_object(df, "t", ["a", "b"], []).where("not corrupt").count() == 0
