@@ -50,10 +50,21 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
     return capped.select("source", "source_size", target.alias("target"))
 
 
+def _join_sources(docs: DataFrame, sources: DataFrame, condition: str = "true") -> DataFrame:
+    """Join documents d with rows about their sources s, in as many parts a source as a shuffle has.
+
+    ``row`` of ``docs`` is any number that differs between documents; it deals a source to its parts.
+    """
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    each = sources.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return docs.withColumn("part", F.pmod("row", F.lit(parts)).cast("int")).alias("d").join(
+        each.alias("s"), F.expr(f"d.source <=> s.source and d.part = s.part and {condition}"))
+
+
 def hash_thresholds(docs: DataFrame, budgets: DataFrame) -> DataFrame:
     """For each source the hash below which its documents hold about ``budget`` words.
 
-    ``docs``: source, size, hash (0 up to 2 ** HASH_BITS).  ``budgets``: source, budget.  Each level
+    ``docs``: row (a number of its own), source, size, hash (0 up to 2 ** HASH_BITS).  ``budgets``: source, budget.  Each level
     sums words by source and bucket, keeps the buckets that fit the budget whole and goes on within
     the one that doesn't.  After the last level the documents of one hash remain; they are taken if
     that brings the sum closer to the budget.  Sources with a NULL name are one source.
@@ -61,8 +72,7 @@ def hash_thresholds(docs: DataFrame, budgets: DataFrame) -> DataFrame:
     edge = budgets.select("source", "budget", F.lit(0).cast("long").alias("low"))
     for level in range(1, LEVELS + 1):
         width = 1 << (HASH_BITS - level * LEVEL_BITS)
-        inside = docs.alias("d").join(edge.alias("e"), F.expr(
-            f"d.source <=> e.source and d.hash >= e.low and d.hash - e.low < {width << LEVEL_BITS}"))
+        inside = _join_sources(docs, edge, f"d.hash >= s.low and d.hash - s.low < {width << LEVEL_BITS}")
         counts = inside.groupBy("d.source", "budget", (F.col("hash") - F.pmod("hash", F.lit(width))).alias("low")).agg(
             F.sum("size").alias("words"))
         upto = F.sum("words").over(Window.partitionBy("source").orderBy("low"))
@@ -85,7 +95,7 @@ def mix_sources(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "
     """
     hashed = F.shiftrightunsigned(F.xxhash64(F.col(key)), 64 - HASH_BITS)
     docs.select(F.col(key), F.col(source).alias("source"), F.size(white_space_words(F.col(text))).cast("long").alias("size"),
-                hashed.alias("hash")).write.parquet(folder)
+                hashed.alias("hash"), F.monotonically_increasing_id().alias("row")).write.parquet(folder)
     sized = docs.sparkSession.read.parquet(folder)
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(totals, weights).withColumn(
@@ -94,7 +104,7 @@ def mix_sources(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "
     plan = targets.alias("t").join(hash_thresholds(sized, budgets).alias("h"), F.expr("t.source <=> h.source"), "left").select(
         "t.*", F.coalesce("below", F.lit(0)).alias("below"))
     copies: Column = F.col("passes") + F.when(F.col("hash") < F.col("below"), 1).otherwise(0)
-    return sized.alias("d").join(plan.alias("p"), F.expr("d.source <=> p.source")).select(
+    return _join_sources(sized, plan).select(
         key, "d.source", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"))
 
 
