@@ -14,20 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.operators import checks, enrich, history, reports, scan, star, warehouse
-from reelstar.operators.sizing import broadcast_if_bounded
-from reelstar.functions.times import STAMP_PATTERN, utc_text
+from reelstar.functions.casts import as_int
 from reelstar.plans import daily, merge, state
 from reelstar.plans.incremental import IncrementalStar
 from reelstar.schemas import WAREHOUSE
 from reelstar.session import run_dir
 from reelstar.sources import sinks
-from reelstar.sources.landing import Landing, read_raw_visitor_files
+from reelstar.sources.landing import Landing, read_partitioned_visitor_records
 from reelstar.sources.tables import TableSet
 from reelstar.sources.sinks import write_parquet_overwrite
 
 
 def _ids(land: Landing) -> DataFrame:
-    return broadcast_if_bounded(scan.listed_media_ids(land.media_list), land.media_list_rows)
+    return scan.listed_media_ids(land.media_list)
 
 
 def _media(land: Landing) -> DataFrame:
@@ -68,9 +67,11 @@ def union_sources(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def quarantine_corrupt_records(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Landed files and lines that are not one complete JSON object."""
+    """Landed files and lines that are not one complete JSON object, written to a folder of their own."""
     land = Landing(spark, landing_dir)
-    return scan.quarantine_corrupt_records(land.media_files, land.visitor_lines)
+    folder = f"{run_dir(spark, 'quarantine')}/records"
+    write_parquet_overwrite(scan.quarantine_corrupt_records(land.media_files, land.visitor_lines), folder)
+    return spark.read.parquet(folder)
 
 
 def format_run_stamp(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -172,7 +173,7 @@ def fact_engagement_latest(spark: SparkSession, landing_dir: str, run_ts: dateti
 
 def table_row_count(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Row count of the engagement fact as built."""
-    return reports.row_count(star.fact_records(_visitors(Landing(spark, landing_dir))))
+    return reports.row_count(star.fact_lines(_visitors(Landing(spark, landing_dir))))
 
 
 def row_count_report(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -183,7 +184,7 @@ def row_count_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     dimension's rows (the number of keys, the NULL key included).
     """
     land = Landing(spark, landing_dir)
-    per_key = star.fact_records(_visitors(land)).groupBy("visitor_key").agg(F.count(F.lit(1)).alias("n"))
+    per_key = star.fact_lines(_visitors(land)).groupBy("visitor_key").agg(F.count(F.lit(1)).alias("n"))
     visitors = per_key.agg(F.count(F.lit(1)).alias("dim_visitor"), F.sum("n").cast("bigint").alias("fact_engagement"))
     media = reports.row_count(star.dedup_media(_media(land)), "dim_media")
     pairs = F.explode(F.array(
@@ -195,7 +196,8 @@ def row_count_report(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def top_visitors(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The five visitors with the most plays, with browser and platform."""
-    return reports.top_visitors(build_dim_visitor_profile(spark, landing_dir))
+    newest = star.newest_visitor_fields(_visitors(Landing(spark, landing_dir)), "browser", "platform", "play_count")
+    return reports.top_visitors(newest.withColumn("play_count", as_int(F.col("play_count"))))
 
 
 def visitors_by_country(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -205,7 +207,8 @@ def visitors_by_country(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def new_visitors_by_date(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Visitors per calendar date first seen."""
-    return reports.new_visitors_by_date(build_dim_visitor_profile(spark, landing_dir))
+    newest = star.newest_visitor_fields(_visitors(Landing(spark, landing_dir)), "created_at")
+    return reports.new_visitors_by_date(newest.withColumnRenamed("created_at", "first_seen_at"))
 
 
 def engagement_by_date_media(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -221,7 +224,7 @@ def approx_distinct_visitors(spark: SparkSession, landing_dir: str) -> DataFrame
 def fan_out_visitors(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every visitor of an account's feed paired with every listed media of that account."""
     land = Landing(spark, landing_dir)
-    accounts = broadcast_if_bounded(scan.filter_media_ids(land.media_list), land.media_list_rows)
+    accounts = scan.filter_media_ids(land.media_list)
     return reports.fan_out_visitors(_visitors(land), accounts)
 
 
@@ -323,7 +326,8 @@ def incremental_snapshots(spark: SparkSession, landing_dir: str, run_ts: datetim
     """Fact rows of snapshots newer than each media's ingest bookmark."""
     land = Landing(spark, landing_dir)
     marks = state.read_run_state(scan.listed_media_ids(land.media_list), land.run_state)
-    return state.incremental_snapshots(build_fact_engagement(spark, landing_dir, run_ts), marks, land.media_list_rows)
+    fresh = state.incremental_snapshots(scan.with_lineage(land.visitor_lines), marks).select(land.visitor_lines.columns)
+    return star.fact_engagement(scan.visitor_candidates(fresh, _ids(land)), run_ts)
 
 
 # ---------------------------------------------------------------- warehouse
@@ -498,9 +502,8 @@ def land_raw_snapshot(spark: SparkSession, landing_dir: str) -> DataFrame:
             .select("path", "line", "media_id", "snapshot_ts", "record").distinct())
     root = f"{run_dir(spark, 'landed')}/visitors"
     sinks.land_visitor_records(recs, root)
-    back = scan.with_lineage(read_raw_visitor_files(spark, root))
-    return back.groupBy("media_id", utc_text(F.col("snapshot_ts"), STAMP_PATTERN).alias("stamp")).agg(
-        F.count(F.lit(1)).alias("records"))
+    back = read_partitioned_visitor_records(spark, root)
+    return back.groupBy("media_id", F.col("run").alias("stamp")).agg(F.count(F.lit(1)).alias("records"))
 
 
 def incremental_refresh(spark: SparkSession, landing_dir: str, run_ts: datetime | None = None) -> DataFrame:
@@ -508,12 +511,12 @@ def incremental_refresh(spark: SparkSession, landing_dir: str, run_ts: datetime
     land = Landing(spark, landing_dir)
     inc = IncrementalStar(spark, run_dir(spark, "incremental"))
     for _ in range(2):
-        inc.refresh(land.media_list, land.media_files, land.visitor_lines, run_ts, land.media_list_rows)
+        inc.refresh(land.media_list, land.media_files, land.visitor_lines, run_ts)
     return inc.row_counts()
 
 
 def account_engagement_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per account, distinct visitors with current plays and loads, free of the per-media over-count."""
     land = Landing(spark, landing_dir)
-    accounts = broadcast_if_bounded(scan.filter_media_ids(land.media_list), land.media_list_rows)
+    accounts = scan.filter_media_ids(land.media_list)
     return reports.account_engagement_summary(_visitors(land), accounts)

@@ -66,16 +66,19 @@ def tag_source_media(visitor_lines: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def _listed(landed: DataFrame, ids: DataFrame) -> DataFrame:
+    """Landed rows of listed media, told by their paths alone, so that only those are decoded."""
+    return landed.withColumn("media_id", media_id_of(F.col("path"))).join(ids, "media_id", "left_semi").drop("media_id")
+
+
 def media_candidates(media_files: DataFrame, ids: DataFrame) -> DataFrame:
     """Readable statistics files of listed media (repeated table rows kept)."""
-    scan = scan_media_files(media_files)
-    return scan.where(~F.col("corrupt")).join(ids, "media_id", "left_semi")
+    return scan_media_files(_listed(media_files, ids)).where(~F.col("corrupt"))
 
 
 def visitor_candidates(visitor_lines: DataFrame, ids: DataFrame) -> DataFrame:
     """Readable visitor records of listed media (repeated table rows kept)."""
-    scan = scan_visitor_lines(visitor_lines)
-    return scan.where(~F.col("corrupt")).join(ids, "media_id", "left_semi")
+    return scan_visitor_lines(_listed(visitor_lines, ids)).where(~F.col("corrupt"))
 
 
 def union_sources(candidates: DataFrame) -> DataFrame:

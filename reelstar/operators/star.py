@@ -109,6 +109,14 @@ def dim_visitor(candidates: DataFrame) -> DataFrame:
     ).select(*DIM_VISITOR_COLUMNS)
 
 
+def newest_visitor_fields(candidates: DataFrame, *fields: str) -> DataFrame:
+    """``visitor_id`` and the named fields, as text, of each visitor's newest record.
+
+    Only these fields travel through the merge, unlike those of the full dimension.
+    """
+    return first_by_order(candidates, ["visitor_key"], _visitor_order(), list(fields)).withColumnRenamed("visitor_key", "visitor_id")
+
+
 def profile_columns(rec: DataFrame, ingested_at: Column, keep: tuple[str, ...] = ()) -> DataFrame:
     """Shape winning visitor records into the full visitor dimension."""
     return rec.select(
@@ -146,6 +154,11 @@ def fact_records(candidates: DataFrame) -> DataFrame:
     return candidates.select(*FACT_SOURCE).distinct()
 
 
+def fact_lines(candidates: DataFrame) -> DataFrame:
+    """The lines that are rows of the fact, each once, with their visitor keys; for counting."""
+    return candidates.select("path", "line", "visitor_key").distinct()
+
+
 def packed_ids(batch: int) -> Column:
     """Surrogate ids unique across batches: batch, partition and row packed in 64 bits.
 

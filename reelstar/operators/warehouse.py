@@ -162,16 +162,21 @@ def default_buckets(spark: SparkSession) -> int:
     return max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def by_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Deal rows to writers by their bucket: one task writes a bucket, or several if it is large."""
+    numbered = df.withColumn("__bucket", F.pmod(F.hash(key), F.lit(buckets)))
+    return numbered.hint("rebalance", "__bucket").drop("__bucket")
+
+
 def store_layout(spark: SparkSession, warehouse: Warehouse, database: str, location: str,
-                 buckets: int | None = None, writers_per_bucket: int = 2) -> dict[str, str]:
+                 buckets: int | None = None) -> dict[str, str]:
     """Store the warehouse star with its physical layout as catalog tables.
 
     ``dim_media`` is small and replicated: one sorted file set, joined by
     broadcast.  ``dim_visitor`` and ``fact_engagement`` are bucketed alike on
     ``visitor_id`` and sorted (by ``visitor_id`` and by ``date, media_id``), so
-    joins and aggregations on ``visitor_id`` need no exchange.  A bucket is
-    written by up to ``writers_per_bucket`` tasks, so a hot visitor id does not
-    fall to one writer.  Returns the qualified table names.
+    joins and aggregations on ``visitor_id`` need no exchange.  Returns the
+    qualified table names.
     """
     buckets = buckets or default_buckets(spark)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
@@ -182,9 +187,7 @@ def store_layout(spark: SparkSession, warehouse: Warehouse, database: str, locat
         if t.bucket_key is None:
             writer = df.orderBy(*t.sort_keys).write
         else:
-            salt = F.pmod(F.xxhash64(*df.columns), F.lit(writers_per_bucket))
-            spread_out = df.repartition(buckets * writers_per_bucket, F.col(t.bucket_key), salt)
-            writer = spread_out.write.bucketBy(buckets, t.bucket_key).sortBy(*t.sort_keys)
+            writer = by_bucket(df, t.bucket_key, buckets).write.bucketBy(buckets, t.bucket_key).sortBy(*t.sort_keys)
         writer.mode("overwrite").option("path", f"{location}/{t.name}").saveAsTable(qualified)
         names[t.name] = qualified
     return names

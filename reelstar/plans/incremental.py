@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstar.operators import scan, star
-from reelstar.operators.sizing import broadcast_if_bounded
 from reelstar.plans import merge
 from reelstar.sources.tables import TableSet
 
@@ -42,7 +41,7 @@ class IncrementalStar:
         return self.spark.createDataFrame(rows, "table_name string, rows bigint")
 
     def refresh(self, media_list: DataFrame, media_files: DataFrame, visitor_lines: DataFrame,
-                run_ts: datetime | None = None, media_list_rows: int | None = None) -> int:
+                run_ts: datetime | None = None) -> int:
         """Process every landed file not processed by an earlier run; returns the number of new files."""
         run_ts = star.run_clock(run_ts)
         batch = run_ts.strftime("%Y%m%d_%H%M%S")
@@ -55,12 +54,10 @@ class IncrementalStar:
         if n_new == 0:
             new_paths.unpersist()
             return 0
-        paths = broadcast_if_bounded(new_paths, n_new)
-        new_media = media_files.join(paths.where(F.col("source") == "media_files").select("path"), "path", "left_semi")
-        new_visitors = visitor_lines.join(paths.where(F.col("source") == "visitor_lines").select("path"), "path",
+        new_media = media_files.join(new_paths.where(F.col("source") == "media_files").select("path"), "path", "left_semi")
+        new_visitors = visitor_lines.join(new_paths.where(F.col("source") == "visitor_lines").select("path"), "path",
                                           "left_semi")
-        rows = media_list_rows if media_list_rows is not None else media_list.count()
-        ids = broadcast_if_bounded(scan.listed_media_ids(media_list), rows)
+        ids = scan.listed_media_ids(media_list)
         media_c = scan.media_candidates(new_media, ids)
         visitor_c = scan.visitor_candidates(new_visitors, ids)
 

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from reelstar.functions.times import STAMP_PATTERN, utc_text
 from reelstar.operators import reports, star
-from reelstar.operators.sizing import broadcast_if_bounded
 from reelstar.plans import state
 from reelstar.sources import remote
 from reelstar.sources.sinks import land_visitor_records
@@ -34,8 +33,7 @@ def land_media_stats(stats: DataFrame, root: str, run_ts: datetime) -> None:
 
 
 def ingest_run(spark: SparkSession, id_accounts: DataFrame, transport_for, landing_root: str,
-               state_root: str, run_ts: datetime | None = None, slices_per_account: int = 4,
-               bound_rows: int = 0) -> DataFrame:
+               state_root: str, run_ts: datetime | None = None, slices_per_account: int = 4) -> DataFrame:
     """Fetch, land and bookmark one run; returns (media_id, stats_landed, visitor_records, last_run)."""
     run_ts = star.run_clock(run_ts).replace(microsecond=0)
     ids = id_accounts.select("media_id", "account_id").distinct()
@@ -44,8 +42,7 @@ def ingest_run(spark: SparkSession, id_accounts: DataFrame, transport_for, landi
     stats.count()
     feeds.count()
     # Both fetches finish before anything lands.
-    media_side = broadcast_if_bounded(ids, bound_rows or ids.count())
-    per_media = reports.fan_out_pairs(feeds, media_side)
+    per_media = reports.fan_out_pairs(feeds, ids)
     land_media_stats(stats, f"{landing_root}/media", run_ts)
     land_visitor_records(per_media.select("media_id", star.ts_literal(run_ts).alias("snapshot_ts"), "record"),
                          f"{landing_root}/visitors")

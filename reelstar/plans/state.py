@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from reelstar.functions.json import parse_object
 from reelstar.functions.paths import media_id_of, stamp_of, state_media_id_of
 from reelstar.functions.times import stamp_to_ts
-from reelstar.operators.sizing import broadcast_if_bounded
 
 ISO_WITH_OFFSET = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
 
@@ -54,12 +53,11 @@ def new_bookmarks(candidates: DataFrame, existing: DataFrame | None) -> DataFram
     return candidates.join(existing.select("media_id", "last_run"), ["media_id", "last_run"], "left_anti")
 
 
-def incremental_snapshots(fact: DataFrame, state: DataFrame, bound_rows: int) -> DataFrame:
-    """Fact rows of snapshots later than their media's bookmark, or all rows of media without one."""
-    marks = broadcast_if_bounded(state.select("media_id", "last_run"), bound_rows)
-    joined = fact.join(marks, "media_id", "left")
+def incremental_snapshots(rows: DataFrame, state: DataFrame) -> DataFrame:
+    """Rows (with media_id and snapshot_ts) of snapshots later than their media's bookmark, or all rows of media without one."""
+    joined = rows.join(state.select("media_id", "last_run"), "media_id", "left")
     keep = F.col("last_run").isNull() | (F.col("snapshot_ts") > F.col("last_run"))
-    return joined.where(keep).select(*fact.columns)
+    return joined.where(keep).select(*rows.columns)
 
 
 STATE_TABLE = "run_state"

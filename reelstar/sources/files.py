@@ -30,8 +30,8 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: write a sibling, then rename over the target."""
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new text file that appears whole or not at all; fail if ``path`` exists."""
     fs, p = _fs(spark, path)
     tmp = spark._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
@@ -39,9 +39,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    if fs.exists(p) or not fs.rename(tmp, p):
+        fs.delete(tmp, False)
+        raise FileExistsError(f"{path} was written by another job, or can't be")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -62,7 +62,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created (staging); never called on caller-supplied paths."""
+    """Remove a file or folder this run created; never called on caller-supplied paths."""
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)

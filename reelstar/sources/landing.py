@@ -40,17 +40,12 @@ class Landing:
 
     @cached_property
     def visitor_lines(self) -> DataFrame:
-        return spread(self.table(VISITOR_LINES), ["path"])
+        return spread(self.table(VISITOR_LINES), ["path", "line"])
 
     @cached_property
     def run_state(self) -> DataFrame:
         return self.table(RUN_STATE)
 
-    @cached_property
-    def media_list_rows(self) -> int:
-        """Row count of the media list, from Parquet metadata; bounds every id set."""
-        return self.media_list.count()
-
 
 def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     """Give a parse-heavy scan at least one split per core.
@@ -58,8 +53,8 @@ def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     A landing table stored as a few large row groups scans as a few tasks, and
     decoding JSON would then run on a few cores.  Only such scans are
     redistributed, hashed on ``keys`` (deterministic on task retry without the
-    local sort a round-robin split needs; hashing on the file path keeps each
-    file's lines together for per-file and per-snapshot work); a scan that
+    local sort a round-robin split needs; the keys identify a row, so one large
+    file is split too); a scan that
     already has a split per core, as any large landing zone does, is returned
     unchanged with no shuffle.
     """
@@ -126,3 +121,13 @@ def read_partitioned_visitor_files(spark: SparkSession, root: str) -> DataFrame:
     """
     df = spark.read.schema("value string, media_id string, run string").text(root, wholetext=True)
     return visitor_records_of_files(df.select("value", "_metadata", "media_id", "run"), keep=("media_id", "run"))
+
+
+def read_partitioned_visitor_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records of the JSON Lines files under ``root/media_id=<id>/run=<stamp>/``: (record, media_id, run).
+
+    Files are split between lines, so a large one is read by many tasks.  Ids come from the partition
+    columns, which undo the escapes of folder names.
+    """
+    lines = spark.read.schema("value string, media_id string, run string").text(root, lineSep="\n")
+    return lines.withColumnRenamed("value", "record")

@@ -24,22 +24,19 @@ def write_parquet_overwrite(df: DataFrame, path: str, label: str | None = None)
     return rows
 
 
-def land_visitor_records(records: DataFrame, root: str, max_records_per_file: int = 1_000_000,
-                         writers_per_run: int = 4) -> None:
+def land_visitor_records(records: DataFrame, root: str, max_records_per_file: int = 1_000_000) -> None:
     """Land visitor records as JSON Lines under ``media_id=<id>/run=<yyyyMMdd_HHmmss>/``.
 
     ``records`` has ``media_id``, ``snapshot_ts`` and ``record`` (the payload
     text, written byte for byte as one line).  Files are splittable JSON Lines
-    with at most ``max_records_per_file`` lines; each run folder is written by
-    up to ``writers_per_run`` tasks (a salt from the record), so one very large
-    feed does not fall to a single task.  The job commit makes the folders
+    with at most ``max_records_per_file`` lines; a run folder is written by one
+    task, or by several in proportion to its size.  The job commit makes the folders
     visible only once every task has succeeded.
     """
     out = records.select(
         F.col("media_id"), utc_text(F.col("snapshot_ts"), STAMP_PATTERN).alias("run"), F.col("record").alias("value")
     )
-    salt = F.pmod(F.xxhash64("value"), F.lit(writers_per_run))
-    (out.repartition("media_id", "run", salt)
+    (out.hint("rebalance", "media_id", "run")
         .write.mode("append")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("media_id", "run")

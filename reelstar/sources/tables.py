@@ -1,8 +1,8 @@
 """Tables whose contents change atomically: replace and append by manifest.
 
 A table folder holds data segments (``seg-<n>-<id>`` Parquet folders) and a
-manifest ``_manifest.json`` listing the live segments of each table.  Writers
-fill new segments first; only the final manifest rename makes them visible, so
+numbered manifests ``_manifest-<n>.json``; the newest lists the live segments of
+each table.  Writers fill new segments first; only the next manifest makes them visible, so
 a failed or interrupted write leaves the previous contents readable, and
 several tables can be switched together in one manifest.
 """
@@ -10,6 +10,7 @@ several tables can be switched together in one manifest.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -29,15 +30,27 @@ class TableSet:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._manifest_path = f"{self.root}/_manifest.json"
+        self._written: list[str] = []   # manifests of this object, oldest first
 
     # -- manifest
+    def _newest(self) -> int:
+        found = (re.fullmatch(r"_manifest-(\d+)\.json", name) for name in files.list_names(self.spark, self.root))
+        return max((int(m[1]) for m in found if m), default=0)
+
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.root}/_manifest-{number:09d}.json"
+
     def manifest(self) -> dict:
-        text = files.read_text(self.spark, self._manifest_path)
+        text = files.read_text(self.spark, self._manifest_path(self._newest()))
         return json.loads(text) if text else {"tables": {}}
 
     def _commit(self, manifest: dict) -> None:
-        files.write_text(self.spark, self._manifest_path, json.dumps(manifest, sort_keys=True))
+        """Add the next manifest; the one before it stays for whoever reads it now."""
+        path = self._manifest_path(self._newest() + 1)
+        files.create_text(self.spark, path, json.dumps(manifest, sort_keys=True))
+        self._written.append(path)
+        while len(self._written) > 2:
+            files.remove_own(self.spark, self._written.pop(0))
 
     def tables(self) -> list[str]:
         return sorted(self.manifest()["tables"])

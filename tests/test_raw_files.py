@@ -44,16 +44,17 @@ def test_media_files_whole_bodies(spark, tmp_path):
 
 
 def test_relanded_records_read_back_unchanged(spark, tmp_path):
+    from reelstar.sources.landing import read_partitioned_visitor_records
     from reelstar.sources.sinks import land_visitor_records
 
     recs = [("m1", "2025-03-01 06:00:00", '{"visitor_key": "a", "name": "  Zoë  "}'),
             ("m1", "2025-03-01 06:00:00", '{"visitor_key": "b"}'),
-            ("m2", "2025-03-02 06:00:00", '{}')]
+            ("m2", "2025-03-02 06:00:00", '{}'), ("a b%:c", "2025-03-02 06:00:00", '{"visitor_key": "d"}')]
     df = spark.createDataFrame(recs, "media_id string, ts string, record string").select(
         "media_id", F.to_timestamp("ts").alias("snapshot_ts"), "record")
-    land_visitor_records(df, str(tmp_path / "v"), writers_per_run=2)
-    back = scan.with_lineage(read_raw_visitor_files(spark, str(tmp_path / "v")))
-    got = sorted((r.media_id, r.snapshot_ts.strftime("%Y%m%d_%H%M%S"), r.record) for r in back.collect())
+    land_visitor_records(df, str(tmp_path / "v"))
+    back = read_partitioned_visitor_records(spark, str(tmp_path / "v"))
+    got = sorted((r.media_id, r.run, r.record) for r in back.collect())
     assert got == sorted((m, t.replace("-", "").replace(" ", "_").replace(":", ""), rec) for m, t, rec in recs)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelstar.operators import warehouse
 from reelstar.operators.warehouse import Warehouse
+from reelstar.sources import files
 
 RUN = dt.datetime(2025, 3, 31, 6, tzinfo=dt.timezone.utc)
 
@@ -66,6 +67,31 @@ def test_failed_reload_keeps_previous_rows(spark, tmp_path):
     assert {r.media_id for r in wh.read("dim_media").collect()} == {"m1", "m2"}
 
 
+def test_stop_before_the_switch_keeps_previous_rows(spark, tmp_path, monkeypatch):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.full_reload(staged(spark), "b1")
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "create_text", stop)
+        with pytest.raises(OSError):
+            wh.full_reload(staged(spark, media_ids=("m9",)), "b2")
+    again = Warehouse(spark, str(tmp_path / "wh"))
+    assert {r.media_id for r in again.read("dim_media").collect()} == {"m1", "m2"}
+    again.full_reload(staged(spark, media_ids=("m9",)), "b2")
+    assert {r.media_id for r in wh.read("dim_media").collect()} == {"m9"}
+
+
+def test_a_control_file_is_never_replaced(spark, tmp_path):
+    path = str(tmp_path / "control.json")
+    files.create_text(spark, path, "first")
+    with pytest.raises(FileExistsError):
+        files.create_text(spark, path, "second")
+    assert files.read_text(spark, path) == "first"
+
+
 def test_append_twice_doubles(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     wh.create_star_schema()
@@ -97,3 +123,15 @@ def test_layout_buckets_and_join_without_exchange(spark, tmp_path):
         assert joined.collect()[0].browser == "Chrome"
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_layout_writes_a_bucket_to_few_files(spark, tmp_path):
+    rows = [(f"m{i % 5}", None if i % 3 == 0 else f"v{i}", dt.date(2025, 3, 1), i, i, None, RUN, i, RUN) for i in range(3000)]
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.full_reload(staged(spark, fact_rows=rows), "b1")
+    names = warehouse.store_layout(spark, wh, "layout_files_test", str(tmp_path / "layout"), buckets=8)
+    described = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {names['fact_engagement']}").collect()}
+    assert described["Num Buckets"] == "8" and "visitor_id" in described["Bucket Columns"]
+    assert described["Sort Columns"] == "[`date`, `media_id`]"
+    assert len(list((tmp_path / "layout" / "fact_engagement").glob("part-*"))) <= 16
+    assert spark.table(names["fact_engagement"]).count() == 3000
