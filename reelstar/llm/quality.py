@@ -23,7 +23,7 @@ BUCKETS = 10_000
 TRUSTED_ROWS = 5_000
 #: Least mean log-likelihood ratio of a kept document (natural logarithm, per n-gram), and what is
 #: added to it for the sampling error of n trusted documents, divided by the root of n.
-LEAST_RATIO, SAMPLING_ERROR = -0.04, -0.5
+LEAST_RATIO, SAMPLING_ERROR = -0.04, -1.0
 SYMBOLS = "#*$%&|<>"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MIN_WORDS = 50
