@@ -159,22 +159,17 @@ def fact_lines(candidates: DataFrame) -> DataFrame:
     return candidates.select("path", "line", "visitor_key").distinct()
 
 
-def packed_ids(batch: int) -> Column:
-    """Surrogate ids unique across batches: batch, partition and row packed in 64 bits.
+def ids_from(first: int) -> Column:
+    """Surrogate ids of one write, each of them ``first`` or above.
 
-    Holds while a batch has at most 8192 partitions, each under 2^30 rows, and
-    there are under 2^20 batches.  A batch with more partitions fails instead of
-    repeating ids of the next one.
+    A write takes 2^33 ids for each of its partitions, so a table can take a billion partitions
+    over all its writes; past that the sum overflows and the write fails.
     """
-    part = F.spark_partition_id().cast("bigint")
-    part = F.when(part < 8192, part).otherwise(F.raise_error(F.lit("a batch of the fact has over 8192 partitions")).cast("bigint"))
-    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 30) - 1))
-    return (F.lit(batch).cast("bigint") * F.lit(1 << 43)
-            + part * F.lit(1 << 30) + row)
+    return F.lit(first).cast("bigint") + F.monotonically_increasing_id()
 
 
 def fact_columns(rec: DataFrame, ingested_at: Column, keep: list[str] | None = None,
-                 ids: Column | None = None) -> DataFrame:
+                 first_id: int = 0) -> DataFrame:
     """Type fact records and give each row a 64-bit surrogate id."""
     return rec.select(
         "media_id",
@@ -184,20 +179,18 @@ def fact_columns(rec: DataFrame, ingested_at: Column, keep: list[str] | None = N
         as_int(F.col("load_count")).alias("load_count"),
         "last_active_at",
         ingested_at.alias("ingested_at"),
-        (F.monotonically_increasing_id() if ids is None else ids).alias("engagement_id"),
+        ids_from(first_id).alias("engagement_id"),
         "snapshot_ts",
         *(keep or []),
     )
 
 
-def fact_engagement(candidates: DataFrame, run_ts: datetime | None = None, batch: int | None = None) -> DataFrame:
+def fact_engagement(candidates: DataFrame, run_ts: datetime | None = None, first_id: int = 0) -> DataFrame:
     """One row per landed visitor record per media and snapshot (sums across media over-count).
 
-    With ``batch`` the surrogate ids are packed with the batch number, so they
-    stay unique across appended batches.
+    Surrogate ids start at ``first_id``: rows appended to a table go on after its largest id.
     """
-    ids = None if batch is None else packed_ids(batch)
-    return fact_columns(fact_records(candidates), ts_literal(run_clock(run_ts)), ids=ids).select(*FACT_COLUMNS)
+    return fact_columns(fact_records(candidates), ts_literal(run_clock(run_ts)), first_id=first_id).select(*FACT_COLUMNS)
 
 
 def fact_engagement_latest(candidates: DataFrame, run_ts: datetime | None = None) -> DataFrame:

@@ -62,9 +62,7 @@ class IncrementalStar:
         visitor_c = scan.visitor_candidates(new_visitors, ids)
 
         replace, append = {}, {}
-        manifest = self.tables.manifest()["tables"]
-        seq = len(manifest["fact_engagement"]["segments"]) if "fact_engagement" in manifest else 0
-        fact = star.fact_engagement(visitor_c, run_ts, batch=seq)
+        fact = star.fact_engagement(visitor_c, run_ts, self.tables.next_id("fact_engagement", "engagement_id"))
         if self.tables.exists("fact_engagement"):
             append["fact_engagement"] = [self.tables.write_segment("fact_engagement", fact)[0]]
         else:

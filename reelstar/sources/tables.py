@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,18 @@ from pyspark.sql import types as T
 from reelstar.sources import files
 
 
+def next_id(spark: SparkSession, folders: Iterable[str], column: str) -> int:
+    """The first free id after those in ``folders``, whose ids rise from the last folder to the first.
+
+    Only the first folder with rows is read, and of it only ``column``.
+    """
+    for folder in folders:
+        highest = spark.read.schema(f"{column} bigint").parquet(folder).agg(F.max(column)).first()[0]
+        if highest is not None:
+            return highest + 1
+    return 0
+
+
 class TableSet:
     """A group of tables under ``root`` sharing one manifest.
 
@@ -70,6 +83,11 @@ class TableSet:
             return self._read_bucketed(segs[0], schema, bucket["key"], bucket["buckets"])
         return self.spark.read.schema(schema).parquet(*segs)
 
+    def next_id(self, table: str, column: str) -> int:
+        """The first free id of a table that only grows by appended segments; 0 if it is absent or empty."""
+        segments = self.manifest()["tables"].get(table, {"segments": []})["segments"]
+        return next_id(self.spark, (f"{self.root}/{table}/{s}" for s in reversed(segments)), column)
+
     def _read_bucketed(self, path: str, schema: T.StructType, key: str, buckets: int) -> DataFrame:
         """Read a bucketed segment through a catalog entry, so scans keep its hash partitioning."""
         name = "reelstar_" + path.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")

@@ -5,8 +5,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from reelstar import jobs
+from reelstar.operators.star import ids_from
 from reelstar.plans.incremental import IncrementalStar
 from reelstar.sources.landing import Landing
+from reelstar.sources.tables import TableSet
 from tests.compare import norm_rows
 
 RUN = dt.datetime(2025, 3, 31, 6, tzinfo=dt.timezone.utc)
@@ -35,6 +37,19 @@ def test_incremental_in_three_splits_equals_full_build(spark, odd, tmp_path):
     assert fact.select("engagement_id").distinct().count() == fact.count()
 
 
+def test_ids_go_on_after_a_batch_of_many_partitions(spark, tmp_path):
+    tables = TableSet(spark, str(tmp_path / "ids"))
+    assert tables.next_id("fact", "id") == 0
+    wide = spark.range(0, 8_200, 1, 8_200).select(ids_from(0).alias("id"))
+    last = wide.where(F.spark_partition_id() >= 8_190).coalesce(1)
+    tables.replace("fact", last)
+    tables.append("fact", last.limit(0))   # a batch without rows changes nothing
+    first = tables.next_id("fact", "id")
+    tables.append("fact", spark.range(0, 40, 1, 4).select(ids_from(first).alias("id")))
+    assert tables.read("fact").distinct().count() == 50
+    assert tables.read("fact").where(F.col("id") >= first).count() == 40
+
+
 def test_upsert_law(spark, odd):
     merged = jobs.upsert_dim_visitor(spark, odd, RUN)
     assert rows(merged) == rows(jobs.dim_visitor_profile(spark, odd, RUN))
