@@ -38,9 +38,17 @@ ASSIGN = Rule("assign", 1, r"""(?i)(password|passwd|secret|token|api_?key)["']?\
 ACCESS = Rule("access", 1, r"AKIA[A-Z0-9]{16,}")
 HEX = Rule("hex", 1, r"[0-9a-f]{24,}")
 BASE_RULES = (ASSIGN, ACCESS, HEX)
+_KEY = r"[A-Z0-9\x20]*PRIVATE\x20KEY(?:\x20BLOCK)?-----"
+#: What may stand between the lines of a key: white space, quote marks, and line breaks written as \n.
+_BREAK = r"""(?:[\s>"',]|\\+[nrt])*+"""
+#: A private key up to its END line; without one, its headers and all lines that look like base64.
+PRIVATE_KEY = Rule("private_key", 2, (
+    rf"-----BEGIN\x20{_KEY}(?:[^-]*+(?:-{{1,4}}+(?!-)[^-]*+)*+-----END\x20{_KEY}"
+    rf"|(?:{_BREAK}(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset):[^\n\\]*+)*+(?:(?:{_BREAK}[A-Za-z0-9+/=]{{16,}}+)++"
+    rf"(?:{_BREAK}[A-Za-z0-9+/=]++(?:(?<==)|(?=[\x20\t\r\"',]*+(?:\n|\\|\z)))){{0,2}}+)?+)"))
 RULES = (
     *BASE_RULES,
-    Rule("private_key", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    PRIVATE_KEY,
     Rule("web_token", 1, r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
     Rule("url_password", 1, r"://[^\s/:@]+:[^\s/:@]+@"),
 )
