@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelstar.llm.bpe import decode, default_vocabulary, encode
 from reelstar.llm.mixing import mix_sources
-from reelstar.llm.near_duplicates import near_duplicates
+from reelstar.llm.near_duplicates import without_near_duplicates
 from reelstar.llm.quality import apply_quality_rules
 from reelstar.llm.secrets import redact, scan_secrets
 from reelstar.llm.text import read_table
@@ -24,12 +24,8 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies keep the document with the smallest doc_id.
-
-    Rows that repeat a doc_id stay or go together; rows without one stay.
-    """
-    copies = near_duplicates(docs, run_dir(spark, "near-duplicates")).where("doc_id <> component_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti")
+    """Of each group of near copies keep the document with the smallest doc_id."""
+    return without_near_duplicates(docs, run_dir(spark, "near-duplicates"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

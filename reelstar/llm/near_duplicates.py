@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstar.llm.text import read_table
+from reelstar.llm.text import WHITE_SPACE, read_table, row_key
 from reelstar.session import run_dir, ship_package
 
 WORDS = 5
@@ -131,7 +131,7 @@ def _signed(tokens: np.ndarray) -> pa.Array:
 
 
 def _scan(text: str, key: str, words: int) -> Callable:
-    """Rows of (doc, class, n) for each document, and of (token, count) for tokens that a block holds often."""
+    """Rows of (doc, row, class, n) for each document, and of (token, count) for tokens that a block holds often."""
     def run(batches: Iterator[pa.RecordBatch]):
         seen: dict[int, np.ndarray] = {}
         held = 0
@@ -141,9 +141,9 @@ def _scan(text: str, key: str, words: int) -> Callable:
             token, count = token[count > 2], count[count > 2]
             seen.clear()
             none = pa.nulls(len(token), pa.int64())
-            return pa.RecordBatch.from_arrays([none, none, pa.array(count.astype(np.int64)), _signed(token)], names=names)
+            return pa.RecordBatch.from_arrays([none, none, none, none, pa.array(count.astype(np.int64)), _signed(token)], names=names)
 
-        names = ["doc", "class", "n", "token"]
+        names = ["doc", "__row", "__row2", "class", "n", "token"]
         for batch in batches:
             classes, sizes = [], []
             for value in batch.column(text):
@@ -156,8 +156,8 @@ def _scan(text: str, key: str, words: int) -> Callable:
                 if held > BLOCK_TOKENS:
                     yield often()
                     held = 0
-            yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(classes, pa.int64()), pa.array(sizes, pa.int64()),
-                                              pa.nulls(len(sizes), pa.int64())], names=names)
+            yield pa.RecordBatch.from_arrays([*map(batch.column, (key, "__row", "__row2")), pa.array(classes, pa.int64()),
+                                              pa.array(sizes, pa.int64()), pa.nulls(len(sizes), pa.int64())], names=names)
         yield often()
 
     return run
@@ -276,16 +276,46 @@ def near_duplicates(docs: DataFrame, folder: str, key: str = "doc_id", text: str
     """For each row its key, ``n_shingles`` and ``component_id``.
 
     Two texts are linked if the Jaccard similarity of their n-gram sets is ``similarity`` hundredths or
-    more.  ``component_id`` is the smallest key that links lead to, the row's own included.  Texts
-    without words are linked with nothing.  Rows that repeat a key get a row each.  A
-    text all of whose rows have a NULL key is linked with nothing.  ``folder`` is new and shared by all
-    executors; intermediate tables stay there.  Sets are told apart by 64-bit hashes.
+    more.  ``component_id`` is the smallest key that links lead to, the row's own included; it is NULL if
+    they lead to no row with a key.  Texts without words are linked with nothing.  Rows that repeat a key
+    get a row each.  ``folder`` is new and shared by all executors; intermediate tables stay there.  Sets
+    are told apart by 64-bit hashes.
     """
+    members, component = _components(docs, folder, key, text, words, similarity)
+    smallest = component.groupBy("component").agg(F.min("first.doc").alias("component_id"))
+    by_class = component.join(smallest, "component").select("class", "component_id")
+    return members.join(by_class, "class", "left").select(
+        F.col("doc").alias(key), F.col("n").alias("n_shingles"),
+        F.when(F.col("class").isNull(), F.col("doc")).otherwise(F.col("component_id")).alias("component_id"))
+
+
+def without_near_duplicates(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "text", words: int = WORDS,
+                            similarity: int = SIMILARITY) -> DataFrame:
+    """One row of each group that ``near_duplicates`` links, and all rows without words.
+
+    The row with the smallest key stays; rows with a NULL key come last, and a hash of key and text
+    decides between equal keys.
+    """
+    _, component = _components(docs, folder, key, text, words, similarity)
+    first = component.groupBy("component").agg(F.min("first").alias("first")).select("first.__row", "first.__row2")
+    keyed = docs.withColumns(_row_names(key, text))
+    # Rows that are equal in key and text share their hashes, so one of them is picked.
+    kept = keyed.join(first, ["__row", "__row2"], "left_semi").dropDuplicates(["__row", "__row2"])
+    wordless = F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, "") == ""
+    return kept.select(docs.columns).unionByName(docs.where(wordless))
+
+
+def _row_names(key: str, text: str) -> dict[str, Column]:
+    return dict(zip(("__row", "__row2"), row_key(key, text)))
+
+
+def _components(docs: DataFrame, folder: str, key: str, text: str, words: int, similarity: int) -> tuple[DataFrame, DataFrame]:
+    """The rows (doc, row, class, n), and for each class its component and first row."""
     spark = docs.sparkSession
     ship_package(spark)
     stage = _Stage(spark, folder)
-    rows = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    scanned = stage(rows.mapInArrow(_scan("text", "doc", words), "doc long, class long, n long, token long"))
+    rows = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"), *row_key(key, text))
+    scanned = stage(rows.mapInArrow(_scan("text", "doc", words), "doc long, __row long, __row2 long, class long, n long, token long"))
     members = scanned.where("token is null").drop("token")
     counts = scanned.where("token is not null").groupBy("token").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT)
     top = counts.orderBy(F.desc("n"), "token").limit(MOST_FREQUENT).select("token").toArrow()["token"].to_numpy()
@@ -293,10 +323,11 @@ def near_duplicates(docs: DataFrame, folder: str, key: str = "doc_id", text: str
 
     entries = rows.select("text").mapInArrow(_index("text", words, similarity, frequent), "entry long, class long, n long, place long")
     shared = stage(_shared_entries(entries, similarity))
-    names = members.groupBy("class").agg(F.min("doc").alias("doc"))
-    wanted = names.join(shared.select("class").distinct(), "class").select("doc", "class")
-    sets = stage(rows.join(wanted, "doc").select("text").mapInArrow(
-        _sets("text", words), "class long, n long, bits binary, tokens array<long>"))
+    names = members.where("class is not null").groupBy("class").agg(
+        F.min(F.struct(F.col("doc").isNull().alias("unnamed"), "doc", "__row", "__row2")).alias("first"))
+    wanted = names.join(shared.select("class").distinct(), "class").select("first.__row", "first.__row2")
+    texts = rows.join(wanted, ["__row", "__row2"]).groupBy("__row", "__row2").agg(F.any_value("text").alias("text"))  # one of equal rows
+    sets = stage(texts.select("text").mapInArrow(_sets("text", words), "class long, n long, bits binary, tokens array<long>"))
 
     stars = shared.where("class <> leader").select(F.col("leader").alias("a"), F.col("class").alias("b")).distinct()
     links = stage(_similar(stars, sets, similarity))
@@ -317,12 +348,7 @@ def near_duplicates(docs: DataFrame, folder: str, key: str = "doc_id", text: str
     links = links.unionByName(stage(_similar(rest, sets, similarity)))
     labels = connect(links, stage).withColumnRenamed("node", "class")
 
-    component = names.join(labels, "class", "left").select("class", "doc", own.alias("component"))
-    smallest = component.groupBy("component").agg(F.min("doc").alias("component_id"))
-    by_class = component.join(smallest, "component").select("class", "component_id")
-    return members.join(by_class, "class", "left").select(
-        F.col("doc").alias(key), F.col("n").alias("n_shingles"),
-        F.when(F.col("class").isNull(), F.col("doc")).otherwise(F.col("component_id")).alias("component_id"))
+    return members, names.join(labels, "class", "left").select("class", "first", own.alias("component"))
 
 
 def _shared_entries(entries: DataFrame, similarity: int) -> DataFrame:
