@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.llm.bpe import decode, default_vocabulary, encode
-from reelstar.llm.mixing import mix_sources
+from reelstar.llm.mixing import take_mix
 from reelstar.llm.near_duplicates import without_near_duplicates
 from reelstar.llm.quality import apply_quality_rules
 from reelstar.llm.secrets import redact, scan_secrets
@@ -36,8 +36,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take from each source what its weight asks for; a document taken more than once has as many rows."""
-    mix = mix_sources(docs, run_dir(spark, "mixing")).where("copies > 0").select("doc_id", "copies").distinct()
-    return docs.join(mix, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    return take_mix(docs, run_dir(spark, "mixing"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -89,13 +89,42 @@ def mix_sources(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "
     """How many words, and how many copies, a mix takes of each document.
 
     Returns key, source, size, source_size, target, copies and taken (size times copies).  Texts are
-    read once; sizes and hashes are kept as a narrow table in ``folder``, which must be new.  Rows
-    that repeat a key share one hash, so they are taken or left together.  NULL and empty texts have
+    read once; sizes and hashes are kept as a narrow table in ``folder``, which must be new.  Every row
+    is taken or left on its own, also if it has no key or repeats another.  NULL and empty texts have
     size 0.
     """
-    hashed = F.shiftrightunsigned(F.xxhash64(F.col(key)), 64 - HASH_BITS)
-    docs.select(F.col(key), F.col(source).alias("source"), F.size(white_space_words(F.col(text))).cast("long").alias("size"),
-                hashed.alias("hash"), F.monotonically_increasing_id().alias("row")).write.parquet(folder)
+    return _mix(docs, folder, key, text, source, weights).drop("__row", "__row2")
+
+
+def take_mix(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "text", source: str = "source",
+             weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
+    """The documents of the mix, each in as many rows as ``mix_sources`` takes copies of it."""
+    copies = _mix(docs, folder, key, text, source, weights).groupBy("__row", "__row2").agg(
+        F.min("copies").alias("__each"), (F.sum("copies") - F.min("copies") * F.count("*")).alias("__more"))
+    # Of equal rows, so many are taken once more than the others.
+    found = docs.withColumns(_row_names(key, text, source)).join(copies.where("__each + __more > 0"), ["__row", "__row2"])
+    times = F.col("__each") + F.when(_nth() <= F.col("__more"), 1).otherwise(0)
+    return found.withColumn("__times", times.cast("int")).where("__times > 0").withColumn(
+        "__copy", F.explode(F.sequence(F.lit(1), "__times"))).select(docs.columns)
+
+
+def _row_names(*columns: str) -> dict[str, Column]:
+    """Two numbers that rows share if they are equal in ``columns``, NULLs included."""
+    missing = [F.col(c).isNull() for c in columns]
+    return {"__row": F.xxhash64(*columns, *missing), "__row2": F.xxhash64(*missing, *reversed(columns))}
+
+
+def _nth() -> Column:
+    """Numbers equal rows."""
+    return F.row_number().over(Window.partitionBy("__row", "__row2").orderBy("__row"))
+
+
+def _mix(docs: DataFrame, folder: str, key: str, text: str, source: str, weights: tuple[int, ...]) -> DataFrame:
+    named = docs.withColumns(_row_names(key, text, source)).select(
+        F.col(key), F.col(source).alias("source"), F.size(white_space_words(F.col(text))).cast("long").alias("size"), "__row", "__row2")
+    hashed = F.shiftrightunsigned(F.xxhash64("__row", "__row2", "nth"), 64 - HASH_BITS)
+    named.withColumn("nth", _nth()).withColumn("hash", hashed).drop("nth").withColumn(
+        "row", F.monotonically_increasing_id()).write.parquet(folder)
     sized = docs.sparkSession.read.parquet(folder)
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(totals, weights).withColumn(
@@ -105,7 +134,7 @@ def mix_sources(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "
         "t.*", F.coalesce("below", F.lit(0)).alias("below"))
     copies: Column = F.col("passes") + F.when(F.col("hash") < F.col("below"), 1).otherwise(0)
     return _join_sources(sized, plan).select(
-        key, "d.source", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"))
+        key, "d.source", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"), "__row", "__row2")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
