@@ -39,52 +39,58 @@ def passage_hash(lines: Column) -> Column:
     return F.sha2(F.nullif(F.regexp_replace(F.lower(lines), r"[^\p{L}\p{N}]+", ""), F.lit("")), 256)
 
 
-def link_quotations(messages: DataFrame, group: str, order: str, text: str = "text") -> DataFrame:
-    """For each message: group, order, ``parent`` (order of the message replied to) and ``own_text``.
-
-    ``order`` numbers the messages of a ``group`` (a list, a channel); messages with a NULL in either
-    are left out, and of several with the same number the smallest text counts.  A passage quoted at
-    the first level belongs to the earliest message that wrote it itself; a message replies to the
-    latest such message before it.  ``own_text`` has the text without quotes, trimmed; it is empty for
-    NULL texts.
+def link_quotations(messages: DataFrame, group: str, order: str, text: str = "text", author: str | None = None) -> DataFrame:
+    """Each distinct message: ``message`` (its id), group, order, author, ``reply_to`` (id of the message
+    replied to), ``parent`` (that one's order) and ``own_text``.
+
+    ``order`` numbers the messages of a ``group`` (a list, a channel).  Messages are distinct if they
+    differ in group, order, author or text, so several may have one number.  Those with a NULL group or
+    order stay, but reply to nothing and aren't replied to.  A passage quoted at the first level belongs
+    to the earliest message that wrote it itself; a message replies to the latest such message before
+    it.  ``own_text`` has the text without quotes, trimmed; it is empty for NULL texts.
     """
-    rows = messages.select(F.col(group).alias("group"), F.col(order).alias("order"), F.coalesce(text, F.lit("")).alias("text")).where(
-        "group is not null and order is not null").groupBy("group", "order").agg(F.min("text").alias("text"))
+    rows = messages.select(F.col(group).alias("group"), F.col(order).alias("order"),
+                           (F.col(author) if author else F.lit(None).cast("string")).alias("author"), F.col(text).alias("text"))
+    rows = rows.withColumn("message", F.sha2(F.to_json(F.struct("group", "order", "author", "text")), 256)).dropDuplicates(["message"])
     parted = with_passages(rows)
-    parts = parted.select("group", "order", F.inline_outer("passages")).where("level < 2").select(
-        "group", "order", "level", passage_hash(F.col("lines")).alias("hash")).where("hash is not null")
-    written = parts.where("level = 0").groupBy("group", "hash").agg(F.min("order").alias("parent"))
-    replies = parts.where("level = 1").select("group", "order", "hash").join(written, ["group", "hash"]).where("parent < order").groupBy(
-        "group", "order").agg(F.max("parent").alias("parent"))
+    parts = parted.where("group is not null and order is not null").select("message", "group", "order", F.inline_outer("passages")).where(
+        "level < 2").select("message", "group", "order", "level", passage_hash(F.col("lines")).alias("hash")).where("hash is not null")
+    written = parts.where("level = 0").groupBy("group", "hash").agg(F.min(F.struct("order", "message")).alias("source"))
+    replies = parts.where("level = 1").select("message", "group", "order", "hash").join(written, ["group", "hash"]).where(
+        "source.order < order").groupBy("message").agg(F.max("source").alias("source"))
     own = F.array_join(F.transform(F.filter("passages", lambda p: p["level"] == 0), lambda p: p["lines"]), "\n")
     own = F.regexp_replace(own, r"^\s+|\s+$", "")
-    return parted.select("group", "order", own.alias("own_text")).join(replies, ["group", "order"], "left")
+    return parted.select("message", "group", "order", "author", own.alias("own_text")).join(replies, "message", "left").select(
+        "message", "group", "order", "author", F.col("source.message").alias("reply_to"), F.col("source.order").alias("parent"), "own_text")
 
 
-def reply_conversations(messages: DataFrame, group: str, order: str, text: str = "text") -> DataFrame:
+def reply_conversations(messages: DataFrame, group: str, order: str, text: str = "text", author: str | None = None) -> DataFrame:
     """Conversations in reply order, without quotes.
 
-    One row per message: group, ``conversation`` (order of the message that began it), ``depth``
-    (replies between them), order, parent and own_text; read a conversation by depth, then order.
+    One row per distinct message: group, ``conversation`` (order of the message that began it), ``depth``
+    (replies between them), order, parent, own_text, the author if there is such a column, and the ids
+    ``message``, ``reply_to`` and ``root`` (of the message that began it).  Messages with a NULL group or
+    order are conversations of their own.  Read the rows of a root by depth, then order.
     Each round doubles how far up a message has looked, so a chain of n replies takes log2(n) rounds,
     and no task holds a conversation.
     """
     spark = messages.sparkSession
     folder = run_dir(spark, "conversations")
-    link_quotations(messages, group, order, text).write.parquet(f"{folder}/links")
+    link_quotations(messages, group, order, text, author).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
-    up = links.select("group", "order", F.coalesce("parent", "order").alias("top"),
-                      F.when(F.col("parent").isNotNull(), 1).otherwise(0).alias("depth"))
+    up = links.select("message", F.coalesce("reply_to", "message").alias("root"), F.coalesce("parent", "order").alias("conversation"),
+                      F.when(F.col("reply_to").isNotNull(), 1).otherwise(0).alias("depth"))
     step = 0
     while True:
-        above = up.select("group", F.col("order").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
+        above = up.select(F.col("message").alias("root"), F.col("root").alias("next"), F.col("conversation").alias("began"), F.col("depth").alias("more"))
         step += 1
-        up.join(above, ["group", "top"]).select(
-            "group", "order", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), "more",
+        up.join(above, "root").select(
+            "message", F.col("next").alias("root"), F.col("began").alias("conversation"), (F.col("depth") + F.col("more")).alias("depth"), "more",
         ).write.parquet(f"{folder}/{step}")
         looked = spark.read.parquet(f"{folder}/{step}")
         up = looked.drop("more")
         if looked.where("more > 0").isEmpty():
             break
-    return links.join(up, ["group", "order"]).select(
-        F.col("group").alias(group), F.col("top").alias("conversation"), "depth", F.col("order").alias(order), "parent", "own_text")
+    return links.join(up, "message").select(
+        F.col("group").alias(group), "conversation", "depth", F.col("order").alias(order), "parent", "own_text",
+        *([F.col("author").alias(author)] if author else []), "message", "reply_to", "root")

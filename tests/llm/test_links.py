@@ -30,4 +30,18 @@ def test_conversations_follow_quotes(spark):
     assert rows == {
         ("g", 1): (1, 0, None, "Shall we meet?\nOn Monday."), ("g", 2): (1, 1, 1, "Yes."), ("g", 3): (3, 0, None, "Something else"),
         ("g", 4): (1, 2, 2, "Fine."), ("g", 5): (5, 0, None, "What?"), ("h", 1): (1, 0, None, "Other group"), ("g", 6): (6, 0, None, ""),
+        (None, 7): (7, 0, None, "lost"),
     }
+
+
+def test_every_distinct_message_stays(spark):
+    messages = spark.createDataFrame([  # made-up chat
+        ("g", 1, "ann", "First."), ("g", 1, "bob", "Second."), ("g", 1, "bob", "First."), ("g", 2, "cy", "> Second.\nTo Bob."),
+        ("g", None, "ann", "No number"), ("g", None, "ann", "> First.\nNone either"), ("g", 2, "cy", "> Second.\nTo Bob."),
+    ], "list string, number long, name string, text string")
+    rows = reply_conversations(messages, "list", "number", author="name").collect()
+    texts = {row["message"]: (row["name"], row["own_text"]) for row in rows}
+    assert sorted((*texts[row["message"]], texts[row["root"]], row["depth"]) for row in rows) == [
+        ("ann", "First.", ("ann", "First."), 0), ("ann", "No number", ("ann", "No number"), 0),
+        ("ann", "None either", ("ann", "None either"), 0), ("bob", "First.", ("bob", "First."), 0),
+        ("bob", "Second.", ("bob", "Second."), 0), ("cy", "To Bob.", ("bob", "Second."), 1)]
