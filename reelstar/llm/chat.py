@@ -1,8 +1,8 @@
 """Quotation linking: conversations out of messages that quote each other.
 
 Lines that begin with ``>`` quote, ``>>`` quotes a quote, and so on.  Each quoted passage is
-normalised and hashed, and joined to the message of the same group that wrote it.  The message whose
-passage stands at the first quote level is the one replied to.  Following replies upwards gives each
+normalised and hashed, whole and by paragraph, line and sentence, and joined to the message of the same
+group that wrote it.  The message quoted at the shallowest level is the one replied to.  Following replies upwards gives each
 message its conversation and its place in it; the quotes themselves are left out.
 """
 
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from reelstar.session import run_dir
 
 QUOTE = r"^(?:\x20*>)+"
+#: Where a passage is cut into sentences.
+SENTENCE_END = r"(?<=[.!?…])\s+|(?<=[。！？])"
 
 
 def with_passages(messages: DataFrame, text: str = "text") -> DataFrame:
@@ -34,6 +36,11 @@ def with_passages(messages: DataFrame, text: str = "text") -> DataFrame:
     return messages.withColumn("__lines", lines).withColumn("__marked", marked).withColumn("passages", runs).drop("__lines", "__marked")
 
 
+def quotable_parts(lines: Column) -> Column:
+    """A passage and its paragraphs, lines and sentences, any of which may be quoted alone."""
+    return F.array_distinct(F.concat(F.array(lines), *(F.split(lines, end) for end in (r"\n\s*\n", r"\n", SENTENCE_END))))
+
+
 def passage_hash(lines: Column) -> Column:
     """Hash of a passage's letters and digits, whatever its case, spacing and line breaks; NULL without any."""
     return F.sha2(F.nullif(F.regexp_replace(F.lower(lines), r"[^\p{L}\p{N}]+", ""), F.lit("")), 256)
@@ -45,19 +52,21 @@ def link_quotations(messages: DataFrame, group: str, order: str, text: str = "te
 
     ``order`` numbers the messages of a ``group`` (a list, a channel).  Messages are distinct if they
     differ in group, order, author or text, so several may have one number.  Those with a NULL group or
-    order stay, but reply to nothing and aren't replied to.  A passage quoted at the first level belongs
-    to the earliest message that wrote it itself; a message replies to the latest such message before
-    it.  ``own_text`` has the text without quotes, trimmed; it is empty for NULL texts.
+    order stay, but reply to nothing and aren't replied to.  A quoted passage, or a part of one, belongs
+    to the earliest message that wrote it itself.  Of the messages before it that a message quotes, it
+    replies to the latest of those at the shallowest level.  ``own_text`` has the text without quotes, trimmed; it is empty for NULL texts.
     """
     rows = messages.select(F.col(group).alias("group"), F.col(order).alias("order"),
                            (F.col(author) if author else F.lit(None).cast("string")).alias("author"), F.col(text).alias("text"))
     rows = rows.withColumn("message", F.sha2(F.to_json(F.struct("group", "order", "author", "text")), 256)).dropDuplicates(["message"])
     parted = with_passages(rows)
-    parts = parted.where("group is not null and order is not null").select("message", "group", "order", F.inline_outer("passages")).where(
-        "level < 2").select("message", "group", "order", "level", passage_hash(F.col("lines")).alias("hash")).where("hash is not null")
+    passages = parted.where("group is not null and order is not null").select("message", "group", "order", F.inline_outer("passages"))
+    parts = passages.select("message", "group", "order", "level", F.explode(quotable_parts(F.col("lines"))).alias("part")).select(
+        "message", "group", "order", "level", passage_hash(F.col("part")).alias("hash")).where("hash is not null")
     written = parts.where("level = 0").groupBy("group", "hash").agg(F.min(F.struct("order", "message")).alias("source"))
-    replies = parts.where("level = 1").select("message", "group", "order", "hash").join(written, ["group", "hash"]).where(
-        "source.order < order").groupBy("message").agg(F.max("source").alias("source"))
+    quoted = parts.where("level > 0").select("message", "group", "order", "level", "hash").join(written, ["group", "hash"])
+    replies = quoted.where("source.order < order").groupBy("message").agg(
+        F.max(F.struct((-F.col("level")).alias("near"), "source")).alias("best")).select("message", "best.source")
     own = F.array_join(F.transform(F.filter("passages", lambda p: p["level"] == 0), lambda p: p["lines"]), "\n")
     own = F.regexp_replace(own, r"^\s+|\s+$", "")
     return parted.select("message", "group", "order", "author", own.alias("own_text")).join(replies, "message", "left").select(

@@ -45,3 +45,14 @@ def test_every_distinct_message_stays(spark):
         ("ann", "First.", ("ann", "First."), 0), ("ann", "No number", ("ann", "No number"), 0),
         ("ann", "None either", ("ann", "None either"), 0), ("bob", "First.", ("bob", "First."), 0),
         ("bob", "Second.", ("bob", "Second."), 0), ("cy", "To Bob.", ("bob", "Second."), 1)]
+
+
+def test_partial_and_nested_quotes_find_their_message(spark):
+    messages = spark.createDataFrame([  # made-up mail
+        ("g", 1, "Hello all,\n\nWe meet on Monday. Bring the\nlong rope.\n\nWho drives?"), ("g", 2, "Hello all,\nAnother matter."),
+        ("g", 3, "> We meet on Monday. Bring the long rope.\nGood."), ("g", 4, "> Bring the long\n> rope.\nWhich?\n> Who drives?\nI do."),
+        ("g", 5, ">> Who drives?\nNot me."), ("g", 6, "> Hello all,\n> Another matter.\nYes?"),
+        ("g", 7, ">> Bring the long rope.\n> Which?\nThe red one."), ("g", 8, "> long rope.\nFine."),
+    ], "list string, number long, text string")
+    parents = {row["number"]: row["parent"] for row in reply_conversations(messages, "list", "number").collect()}
+    assert parents == {1: None, 2: None, 3: 1, 4: 1, 5: 1, 6: 2, 7: 4, 8: 1}
