@@ -66,7 +66,10 @@ class ByteBpe:
     @classmethod
     def from_file(cls, path: str) -> ByteBpe:
         with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
+            return cls.from_spec(json.load(file))
+
+    @classmethod
+    def from_spec(cls, spec: dict) -> ByteBpe:
         letters, vocab = _byte_letters(), spec["model"]["vocab"]
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         tokens = [b""] * (1 + max([*vocab.values(), *special.values()]))
@@ -176,7 +179,7 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, ids)).decode("utf-8", "replace")
 
 
-def _blocks(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+def text_blocks(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """Slices of about BLOCK_CHARS bytes of text, a row at least."""
     sizes = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
@@ -198,7 +201,7 @@ def encode(docs: DataFrame, vocabulary: ByteBpe, text: str = "text") -> DataFram
 
     def run(batches):
         for batch in batches:
-            for part in _blocks(batch, text):
+            for part in text_blocks(batch, text):
                 ids = shared.value.encode(part.column(text).to_pylist())
                 ends = np.r_[0, np.cumsum([len(x) // 4 for x in ids])].astype(np.int32)
                 values = pa.array(np.frombuffer(b"".join(ids), np.int32))
