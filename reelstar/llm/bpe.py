@@ -179,12 +179,12 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, ids)).decode("utf-8", "replace")
 
 
-def text_blocks(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Slices of about BLOCK_CHARS bytes of text, a row at least."""
+def text_blocks(batch: pa.RecordBatch, column: str, size: int = BLOCK_CHARS) -> Iterator[pa.RecordBatch]:
+    """Slices of about ``size`` bytes of text, a row at least."""
     sizes = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
     while start < len(sizes):
-        most = (sizes[start - 1] if start else 0) + BLOCK_CHARS
+        most = (sizes[start - 1] if start else 0) + size
         end = max(start + 1, int(np.searchsorted(sizes, most, "right")))
         yield batch.slice(start, end - start)
         start = end
