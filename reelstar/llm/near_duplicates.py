@@ -9,8 +9,9 @@ pairs: they are dealt into small groups, and of a group at most one token can go
 Classes that share an index entry are candidates.  First each is verified against one leader of the
 entry, which connects large groups of copies with few comparisons.  Then candidates that are still
 apart are compared in tiles of bounded size, where length and a bitmap of the set rule out most
-pairs, and the rest is verified.  No link between two texts is lost: what isn't compared is already
-connected.
+pairs.  Of the rest a tile first proposes only as many, the closest ones, as would connect its members.
+Where some of those prove wrong, the next rounds propose more, until no pair that could connect anything
+is left.  So no link between two texts is lost: what isn't compared is already connected.
 """
 
 from __future__ import annotations
@@ -199,16 +200,58 @@ def _sets(text: str, words: int) -> Callable:
     return run
 
 
-def _tile_pairs(similarity: int) -> Callable:
-    """Pairs of members of different components that length and bitmap allow to be similar.
+def _connecting(part: np.ndarray, i: np.ndarray, j: np.ndarray, apart: np.ndarray) -> np.ndarray:
+    """The closest pairs that would connect all members that pairs (i, j) can connect.
 
-    Rows come sorted by tile; a tile has 2 * TILE members at most.
+    Every component takes its closest pair to another one, then the grown components do.
+    """
+    chosen, open_pairs = [], np.argsort(apart, kind="stable")
+    while True:
+        open_pairs = open_pairs[part[i[open_pairs]] != part[j[open_pairs]]]
+        if not len(open_pairs):
+            return np.array(chosen, np.int64)
+        ends = np.stack([part[i[open_pairs]], part[j[open_pairs]]], axis=1)
+        _, first = np.unique(ends.ravel(), return_index=True)
+        joined = np.arange(len(part))  # components are numbered below the number of members
+
+        def root(x: int) -> int:
+            while joined[x] != x:
+                joined[x] = joined[joined[x]]
+                x = joined[x]
+            return x
+
+        for at in np.unique(first // 2).tolist():
+            x, y = map(root, ends[at].tolist())
+            if x != y:
+                joined[max(x, y)] = min(x, y)
+                chosen.append(open_pairs[at])
+        while (joined[joined] != joined).any():
+            joined = joined[joined]
+        part = joined[part]
+
+
+def _first_of_each(part: np.ndarray, i: np.ndarray, j: np.ndarray, apart: np.ndarray, most: int) -> np.ndarray:
+    """The ``most`` closest pairs between any two components."""
+    low, high = np.minimum(part[i], part[j]), np.maximum(part[i], part[j])
+    order = np.lexsort((apart, low * len(part) + high))
+    between = (low * len(part) + high)[order]
+    start = np.append(True, between[1:] != between[:-1])
+    return order[np.arange(len(order)) - np.maximum.accumulate(np.where(start, np.arange(len(order)), 0)) < most]
+
+
+def _tile_pairs(similarity: int, turn: int) -> Callable:
+    """Pairs (entry, a, b) of different components that length and bitmap allow to be similar, few but the closest.
+
+    The first ``turn``, 0, proposes what would connect a tile; later ones a growing number of pairs between
+    any two components.  A pair of NULLs tells that the entry has more.  Rows come sorted by tile; a tile has 2 * TILE members at most.
     """
     def pairs(tile: pa.Table) -> Iterator[pa.RecordBatch]:
         name, part, n, side = (tile.column(c).to_numpy() for c in ("class", "component", "n", "side"))
-        whole = tile.column("whole")[0].as_py()
+        whole, entry, chunks = (tile.column(c)[0].as_py() for c in ("whole", "entry", "chunks"))
+        _, part = np.unique(part, return_inverse=True)
         bits = [np.frombuffer(b, np.uint64) for b in tile.column("bits").to_pylist()]
         words = np.array([len(b) for b in bits])
+        found = [np.empty((3, 0), np.int64)]
         for size in np.unique(words):  # sets of similar size have bitmaps of one size or of two in a row
             near = np.flatnonzero((words == size) | (words == 2 * size))
             table = np.stack([_fold(bits[i], size) for i in near])
@@ -218,9 +261,14 @@ def _tile_pairs(similarity: int) -> Callable:
                 fits = ((words[near] > size) | (name[near] > name[i])) & (part[near] != part[i]) & (whole | (side[near] != side[i]))
                 other = np.flatnonzero(fits & (100 * np.minimum(n[near], n[i]) >= similarity * np.maximum(n[near], n[i])))
                 apart = np.bitwise_count(table[other] ^ table[at]).sum(1, dtype=np.int64)
-                found = name[near[other[_possible(n[near[other]], n[i], apart, similarity)]]]
-                if len(found):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(found, name[i])), pa.array(np.maximum(found, name[i]))], names=["a", "b"])
+                possible = _possible(n[near[other]], n[i], apart, similarity)
+                found.append(np.stack([np.full(possible.sum(), i), near[other[possible]], apart[possible]]))
+        i, j, apart = np.concatenate(found, axis=1)
+        kept = _first_of_each(part, i, j, apart, 16 ** turn) if turn else _connecting(part, i, j, apart)
+        a, b = pa.array(np.minimum(name[i], name[j])[kept]), pa.array(np.maximum(name[i], name[j])[kept])
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(kept), entry)), a, b], names=["entry", "a", "b"])
+        if turn and len(kept) < len(i) or not turn and chunks > 1:
+            yield pa.RecordBatch.from_arrays([pa.array([entry]), *[pa.nulls(1, pa.int64())] * 2], names=["entry", "a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]):
         rest = None
@@ -333,24 +381,41 @@ def _components(docs: DataFrame, folder: str, key: str, text: str, words: int, s
     links = stage(_similar(stars, sets, similarity))
     labels = connect(links, stage)
     own: Column = F.coalesce("component", "class")
-    placed = shared.join(labels.withColumnRenamed("node", "class"), "class", "left").select("entry", "class", own.alias("component"))
-    open_lists = placed.groupBy("entry").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "low <> high and size > 2").select("entry", F.ceil(F.col("size") / TILE).alias("chunks"))
-    chunk = F.pmod(F.hash("class"), F.col("chunks"))
-    tiles = (
-        placed.join(open_lists, "entry").withColumn("side", chunk)
-        .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
-        .select(F.xxhash64("entry", F.least("side", "with"), F.greatest("side", "with")).alias("tile"), "class", "component",
-                F.col("side").cast("long"), (F.col("side") == F.col("with")).alias("whole"))
-        .join(sets.select("class", "n", "bits"), "class")
-    )
-    rest = tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(_tile_pairs(similarity), "a long, b long").distinct()
-    links = links.unionByName(stage(_similar(rest, sets, similarity)))
-    labels = connect(links, stage).withColumnRenamed("node", "class")
+    turn, again = 0, shared.where("false")
+    while True:
+        placed = shared.select("entry", "class").join(labels.withColumnRenamed("node", "class"), "class", "left").select(
+            "entry", "class", own.alias("component"))
+        if turn:
+            placed = placed.join(again, "entry", "left_semi")
+        open_lists = stage(placed.groupBy("entry").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+                           .where("low <> high and size > 2").select("entry", F.ceil(F.col("size") / TILE).alias("chunks")))
+        if open_lists.isEmpty():
+            break
+        found = stage(_tiles(placed, open_lists, sets, turn).mapInArrow(_tile_pairs(similarity, turn), "entry long, a long, b long"))
+        closer = stage(_similar(found.where("a is not null").select("a", "b").distinct(), sets, similarity))
+        # Lists with more pairs go on; after the first turn also those of which a pair proved wrong.
+        again = stage((found.where("a is null") if turn else found.join(closer, ["a", "b"], "left_anti")).select("entry").distinct())
+        links = links.unionByName(closer)
+        labels, turn = connect(links, stage), turn + 1
+    labels = labels.withColumnRenamed("node", "class")
 
     return members, names.join(labels, "class", "left").select("class", "first", own.alias("component"))
 
 
+def _tiles(placed: DataFrame, open_lists: DataFrame, sets: DataFrame, turn: int) -> DataFrame:
+    """The members of open lists, with their bitmaps, in tiles.
+
+    Long lists are cut into chunks.  The first turn compares within chunks only, so each member moves once;
+    later turns compare every two chunks of the few lists that are still open.
+    """
+    cut = placed.join(open_lists, "entry").withColumn("side", F.pmod(F.hash("class"), F.col("chunks")))
+    met = F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1) if turn else F.array("side")
+    return cut.withColumn("with", F.explode(met)).select(
+        F.xxhash64("entry", F.least("side", "with"), F.greatest("side", "with")).alias("tile"), "entry", "chunks", "class", "component",
+        F.col("side").cast("long"), (F.col("side") == F.col("with")).alias("whole"),
+    ).join(sets.select("class", "n", "bits"), "class").repartition("tile").sortWithinPartitions("tile")
+
+
 def _shared_entries(entries: DataFrame, similarity: int) -> DataFrame:
     """Entries (entry, class, leader) of classes that share them with one that may be similar.
 
