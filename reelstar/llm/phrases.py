@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +28,9 @@ LONGEST, LEAST = 3, 10
 #: Share of documents in the sample, and how often a phrase must stand there to be proposed.
 SAMPLE, PROPOSED = 0.1, 2
 #: Words that a task counts at a time.
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 1_000_000
+#: Rows that a task hands over at a time.
+BATCH_ROWS = 50_000
 #: Bits of the filter that tells tasks which phrases may be extended.  It can't grow: a fuller one lets more phrases be counted.
 FILTER_BITS = 1 << 26
 #: A phrase is left out if a longer one covers this share of its places, in hundredths.
@@ -61,34 +64,46 @@ def _inside(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return bits[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63)) & np.uint64(1) == 1
 
 
-def _count_block(words: list[bytes], lang: str, longest: int, now: np.ndarray | None, before: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+class _Block:
+    """Words of one language as numbers; 0 is a break."""
+
+    def __init__(self):
+        self.number: dict[bytes, int] = defaultdict()
+        self.number.default_factory = self.number.__len__
+        self.number[_BREAK]
+        self.ids: list[np.ndarray] = []
+        self.held = 0
+
+    def add(self, text: str) -> None:
+        words = [*split_pieces(text), _BREAK]
+        self.ids.append(np.fromiter(map(self.number.__getitem__, words), np.int32, len(words)))
+        self.held += len(words)
+
+
+def _count_block(block: _Block, lang: str, longest: int, now: np.ndarray, before: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """Counts of the phrases in a block that are due: lang, size, phrase, n.
 
     Longer phrases are due if the filter ``now`` holds both phrases one word shorter and ``before``, the
     filter of the last pass, did not.  Single words are due in the first pass, and so is their sum.
     """
-    number: dict[bytes, int] = defaultdict()
-    number.default_factory = number.__len__
-    number[_BREAK]
-    ids = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
-    letters = list(number)
+    ids, letters = np.concatenate(block.ids).astype(np.int64), list(block.number)
     names, each = pa.array([b"", *letters[1:]], pa.binary()).cast(pa.string()), _word_hashes(letters, lang)
     word = ids != 0
 
-    def rows(size: int, starts: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        phrase = pc.binary_join_element_wise(*(names.take(pa.array(ids[starts + i])) for i in range(size)), " ")
-        return pa.RecordBatch.from_arrays([pa.array([lang] * len(starts), pa.string()), pa.array(np.full(len(starts), size, np.int32)),
-                                           phrase, pa.array(counts.astype(np.int64))], names=["lang", "size", "phrase", "n"])
+    def rows(size: int, every: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for at in range(0, len(every), BATCH_ROWS):
+            starts = every[at:at + BATCH_ROWS]
+            phrase = pc.binary_join_element_wise(*(names.take(pa.array(ids[starts + i])) for i in range(size)), " ")
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(starts), pa.string()), pa.array(np.full(len(starts), size, np.int32)),
+                                              phrase, pa.array(counts[at:at + BATCH_ROWS].astype(np.int64))], names=["lang", "size", "phrase", "n"])
 
     if before is None:
         counts = np.bincount(ids, minlength=len(letters))
         first = np.zeros(len(letters), np.int64)
         first[ids[::-1]] = np.arange(len(ids))[::-1]
-        yield rows(1, first[1:], counts[1:])
+        yield from rows(1, first[1:], counts[1:])
         yield pa.RecordBatch.from_arrays([[lang], pa.array([0], pa.int32()), [""], pa.array([int(word.sum())], pa.int64())],
                                          names=["lang", "size", "phrase", "n"])
-    if now is None:
-        return
     # For the phrases of each size: where they start, their number in the block, and what the filters say.
     at, code = np.flatnonzero(word), ids[word]
     hashes = each
@@ -104,27 +119,28 @@ def _count_block(words: list[bytes], lang: str, longest: int, now: np.ndarray |
         _, first, dense, counts = np.unique(left * len(letters) + last, return_index=True, return_inverse=True, return_counts=True)
         due = ~was[first]
         if due.any():
-            yield rows(size, start[first][due], counts[due])
+            yield from rows(size, start[first][due], counts[due])
         hashes = _joined(hashes[left[first]], each[last[first]])
         known, old = _inside(hashes, now), was[first] & (np.zeros(len(first), bool) if before is None else _inside(hashes, before))
         at, code = start, dense
 
 
-def _counts(longest: int, now, before) -> Callable:
+def _counts(longest: int, now: Broadcast, before: Broadcast | None) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]):
-        held: dict[str, list[bytes]] = defaultdict(list)
-        filters = [x.value if x else None for x in (now, before)]
+        blocks: dict[str, _Block] = defaultdict(_Block)
+        filters = [x and x.value for x in (now, before)]
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            while blocks:
+                lang, block = blocks.popitem()
+                yield from _count_block(block, lang, longest, *filters)
+
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
-                words = held[lang]
-                words += split_pieces(text.as_py())
-                words.append(_BREAK)
-                if sum(map(len, held.values())) > BLOCK_WORDS:
-                    for lang, words in held.items():
-                        yield from _count_block(words, lang, longest, *filters)
-                    held.clear()
-        for lang, words in held.items():
-            yield from _count_block(words, lang, longest, *filters)
+                blocks[lang].add(text.as_py())
+                if sum(block.held for block in blocks.values()) > BLOCK_WORDS:
+                    yield from counted()
+        yield from counted()
 
     return run
 
