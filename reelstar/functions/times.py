@@ -35,3 +35,8 @@ def utc_wall(ts: Column) -> Column:
 def utc_text(ts: Column, pattern: str = SQL_PATTERN) -> Column:
     """Render an instant in UTC with a Spark datetime pattern; NULL stays NULL."""
     return F.date_format(utc_wall(ts), pattern)
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant."""
+    return F.to_date(utc_wall(ts))

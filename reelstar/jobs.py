@@ -13,9 +13,9 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstar.operators import checks, enrich, history, reports, scan, star, warehouse
+from reelstar.operators import audience, checks, enrich, history, reports, scan, star, warehouse
 from reelstar.functions.casts import as_int
-from reelstar.plans import daily, merge, state
+from reelstar.plans import compaction, daily, merge, state
 from reelstar.plans.incremental import IncrementalStar
 from reelstar.schemas import WAREHOUSE
 from reelstar.session import run_dir
@@ -520,3 +520,51 @@ def account_engagement_summary(spark: SparkSession, landing_dir: str) -> DataFra
     land = Landing(spark, landing_dir)
     accounts = scan.filter_media_ids(land.media_list)
     return reports.account_engagement_summary(_visitors(land), accounts)
+
+
+# ---------------------------------------------------------------- audiences over time
+
+def check_lost_visitors(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Landed feeds that lack visitors the account's earlier feeds held, as paging over a changing list loses them."""
+    land = Landing(spark, landing_dir)
+    return audience.lost_visitors(_visitors(land), land.visitor_lines, scan.filter_media_ids(land.media_list))
+
+
+def visitor_retention(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How many visitors first seen on a date came back, by number of days since."""
+    return audience.visitor_retention(_visitors(Landing(spark, landing_dir)))
+
+
+def active_visitors(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Daily, weekly and monthly active visitors of each account."""
+    land = Landing(spark, landing_dir)
+    return audience.active_visitors(_visitors(land), scan.filter_media_ids(land.media_list))
+
+
+def _account_days(spark: SparkSession, land: Landing) -> DataFrame:
+    """Per account, visitor and run date; written, as it is read more than once."""
+    return _written(spark, "account_days", audience.account_days(_visitors(land), scan.filter_media_ids(land.media_list)))
+
+
+def complete_account_snapshots(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each account's complete visitor list per run date, with lost visitors carried forward."""
+    return audience.complete_account_snapshots(_account_days(spark, Landing(spark, landing_dir)))
+
+
+def daily_plays_by_audience(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Plays gained per account and day, by country, platform and device."""
+    land = Landing(spark, landing_dir)
+    return audience.daily_plays_by_audience(_account_days(spark, land), _visitors(land))
+
+
+def visitor_profile_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each visitor's device, place and identity over time, with validity times."""
+    return audience.visitor_profile_history(_visitors(Landing(spark, landing_dir)))
+
+
+def compact_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Rewrite the landed files into a compact copy and report what it holds."""
+    land = Landing(spark, landing_dir)
+    tables = TableSet(spark, run_dir(spark, "compact-landing"))
+    compaction.compact(tables, compaction.landed_text(land.table("media_files"), land.table("visitor_lines")))
+    return compaction.compaction_report(tables)

@@ -66,3 +66,9 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under ``path``."""
+    fs, p = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength())
