@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,12 +77,29 @@ def read_raw_media_files(spark: SparkSession, paths: list[str] | str) -> DataFra
 def read_raw_visitor_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Landed visitor files, one row per record: (path, line, record, modified_at).
 
-    JSON Lines files give one row per line (1-based line numbers); a file holding
-    one JSON array gives one row per element.  Each part file is read by one
-    task, so writers keep part files bounded (see ``land_visitor_records``).
+    JSON Lines files give one row per line (1-based line numbers) and are read in splits, so a large one
+    is read by many tasks.  ``.json`` files are read whole: one that holds a JSON array gives one row per
+    element, any other one row per line.
     """
-    df = spark.read.option("recursiveFileLookup", True).text(paths, wholetext=True)
-    return visitor_records_of_files(df)
+    reader = spark.read.option("recursiveFileLookup", True)
+    whole = F.col("_metadata.file_path").endswith(".json")
+    return numbered_lines(reader.text(paths, lineSep="\n").where(~whole)).unionByName(
+        visitor_records_of_files(reader.text(paths, wholetext=True).where(whole)))
+
+
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """Number the lines of text files that are read in splits: (path, line, record, modified_at).
+
+    ``lines`` is a scan of text files.  Ids rise within a split, so a line's place in it is known where it
+    is read; one small row per split tells how many lines the file has before it.
+    """
+    placed = lines.select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("record"),
+        F.col("_metadata.file_modification_time").alias("modified_at"), F.monotonically_increasing_id().alias("id"))
+    splits = placed.groupBy("path", "block").agg(F.min("id").alias("first"), F.count("*").alias("lines"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = splits.select("path", "block", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    return placed.join(before, ["path", "block"]).select("path", (F.col("id") + F.col("shift") + 1).alias("line"), "record", "modified_at")
 
 
 def visitor_records_of_files(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -95,7 +112,7 @@ def visitor_records_of_files(df: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     )
     is_array = F.col("path").endswith(".json") & F.ltrim(F.col("text")).startswith("[")
     elements = F.from_json("text", T.ArrayType(T.StringType()))
-    lines = F.split(F.regexp_replace("text", r"\n$", ""), "\n")
+    lines = F.split(F.regexp_replace("text", r"\n\z", ""), "\n")
     items = F.when(is_array, F.coalesce(elements, F.array(F.col("text")))).otherwise(lines)
     return df.select("path", "modified_at", *keep, F.posexplode(items).alias("pos", "record")).select(
         "path", (F.col("pos") + 1).cast("bigint").alias("line"), "record", "modified_at", *keep

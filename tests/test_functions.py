@@ -91,3 +91,14 @@ def test_parse_object_rejects_joined_and_loose_json(spark):
     bad = ['{"a":1} {"b":2}', '{"a":1} junk}', '{"a":1}}', "{'a':1}", '{"a":NaN}', '{"a":1},{"b":2}', '{"a":1},"b":2', '{"a":1}]', None]
     df = spark.createDataFrame([(t,) for t in bad], "t string")
     assert parse_object(df, "t", ["a", "b"], []).where("not corrupt").count() == 0
+
+
+def test_numbers_keep_their_spelling(spark):
+    texts = {'{"play_count": 1.10, "visitor_key":"1.50, 2"}': ("1.10", "1.50, 2"), '{"play_count":1e3}': ("1e3", None), '{"play_count":-0}': ("-0", None),
+             '{"play_count":12,"visitor_key":"a\\"1.0"}': ("12", 'a"1.0'), '{"visitor_key":"' + "\\n1" * 20_000 + '","play_count":0.50}': ("0.50", "\n1" * 20_000),
+             '{"visitor_key":{"a":1.5}}': (None, '{"a":1.5}'), '{"play_count":01.0}': None, '{"play_count":1.}': None, '{"play_count":NaN}': None, "{1.0:2.0}": None,
+             "1.0": None, "[1.0]": None}
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = {r["text"]: None if r["corrupt"] else (r["play_count"], r["visitor_key"])
+             for r in parse_object(df, "text", ["play_count", "visitor_key"], ["text"]).collect()}
+    assert found == texts

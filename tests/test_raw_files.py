@@ -1,6 +1,7 @@
 """Reading landed files directly: JSON arrays, JSON Lines and pretty-printed statistics."""
 
 import json
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -72,3 +73,21 @@ def test_partition_columns_prune_folders(spark, tmp_path):
     assert rows == [("m2", "20250302_060000", 1), ("m2", "20250302_060000", 2)]
     ids = {r.media_id for r in read_partitioned_visitor_files(spark, str(root)).collect()}
     assert ids == {"0042", "m2"}
+
+
+def test_large_files_keep_their_line_numbers_in_splits(spark, scratch):
+    texts = {"a": [f"line {i} " + "x" * (i % 90) for i in range(500)] + ["", ""], "b": ["", "only\r"], "c": ["é" * i for i in range(200)]}
+    for name, each in texts.items():
+        folder = Path(scratch, f"visitors/media_id={name}/run=20250301_060000")
+        folder.mkdir(parents=True)
+        (folder / "part-00000.jsonl").write_bytes("\n".join(each).encode() + b"\n")
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "3000")
+    try:
+        found = read_raw_visitor_files(spark, f"{scratch}/visitors")
+        assert found.rdd.getNumPartitions() > 5
+        rows = {(r["path"].split("media_id=")[1][0], r["line"]): r["record"] for r in found.collect()}
+    finally:
+        spark.conf.set(setting, before)
+    assert rows == {(name, n): text for name, each in texts.items() for n, text in enumerate(each, 1)}
