@@ -25,11 +25,17 @@ NOT_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 @dataclass(frozen=True)
 class Template:
-    """Words that show a license.  A ``phrase`` must stand in a text as written, word after word."""
+    """Words that show a license.  A ``phrase`` must stand in a text as written, word after word.
+
+    Licenses share most of their words.  So a block must hold all words of ``needs``, which tell this one
+    from others, and none of ``never``, which name another one.
+    """
 
     label: str
     text: str
     phrase: bool = False
+    needs: tuple[str, ...] = ()
+    never: tuple[str, ...] = ()
 
     @property
     def words(self) -> list[str]:
@@ -41,18 +47,21 @@ PHRASES = (
     Template("apache-2", "apache license version 2", True),
     Template("cc-by-nc", "cc by nc", True),
 )
+OTHER_GNU = ("lesser", "library", "affero")
 TEMPLATES = (
     *PHRASES,
     Template("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
                     "associated documentation files, to deal in the software without restriction"),
-    Template("apache-2", "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the license"),
-    Template("gpl-3", "licensed under the GNU General Public License, version 3"),
+    Template("apache-2", "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the license", needs=("apache", "2")),
+    Template("gpl-3", "licensed under the GNU General Public License, version 3", needs=("gnu", "general", "3"), never=OTHER_GNU),
+    Template("lgpl", "GNU Lesser General Public License as published by the Free Software Foundation", needs=("gnu", "lesser")),
+    Template("agpl", "GNU Affero General Public License as published by the Free Software Foundation", needs=("gnu", "affero")),
     Template("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                    "General Public License as published by the Free Software Foundation"),
+                    "General Public License as published by the Free Software Foundation", needs=("gnu", "general"), never=OTHER_GNU),
     Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                     "provided that the following conditions are met"),
-    Template("mpl-2", "This source code form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    Template("cc-by-sa", "licensed under a Creative Commons Attribution-ShareAlike license"),
+    Template("mpl-2", "This source code form is subject to the terms of the Mozilla Public License, v. 2.0", needs=("mozilla", "2")),
+    Template("cc-by-sa", "licensed under a Creative Commons Attribution-ShareAlike license", needs=("sharealike",), never=("noncommercial",)),
 )
 #: Least share of a template's distinct words that a block must hold.
 CONTAINMENT = 0.8
@@ -76,7 +85,7 @@ def template_index(docs: DataFrame, templates: tuple[Template, ...], containment
         need = len(words) if template.phrase else math.ceil(containment * len(words) - 1e-9)
         stride = 1 << (len(template.words) - 1).bit_length()
         rows += [{"word": word, "rank": rank, "template": number, "label": template.label, "need": need, "stride": stride,
-                  "words": words, "phrase": template.words if template.phrase else []}
+                  "words": words, "phrase": template.words if template.phrase else [], "needs": template.needs, "never": template.never}
                  for rank, word in enumerate(words[:len(words) - need + 1])]
     return rows
 
@@ -91,7 +100,8 @@ def find_licenses(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES,
     up to a power of two, and start at every such power: each stretch as long as the template lies
     whole in one.  NULL and empty texts have no words and no entries; repeated rows get equal ones.
     """
-    schema = ("word string, rank int, template int, label string, need int, stride int, words array<string>, phrase array<string>")
+    schema = ("word string, rank int, template int, label string, need int, stride int, words array<string>, phrase array<string>, "
+              "needs array<string>, never array<string>")
     rows = template_index(docs, templates, containment, key, text)
     index = literal_table(docs.sparkSession, rows, schema)
     prefix = F.lit(sorted({row["word"] for row in rows}))
@@ -103,9 +113,11 @@ def find_licenses(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES,
         .withColumn("block", F.explode(F.expr("array(at div stride, at div stride - 1)"))).where("block >= 0")
         .withColumn("start", F.expr("int(block * stride)"))
         .where("least(2 * stride, size(__words) - start) >= need")
-        .withColumn("held", F.expr("array_intersect(words, slice(__words, start + 1, 2 * stride))"))
+        .withColumn("inside", F.expr("slice(__words, start + 1, 2 * stride)"))
+        .withColumn("held", F.expr("array_intersect(words, inside)"))
         # The shared word is the first of its pair only if no rarer word of the template is held.
         .where("held[0] = word and size(words) - rank >= need and size(held) >= need")
+        .where("size(array_except(needs, inside)) = 0 and not arrays_overlap(never, inside)")
     )
     places = F.expr("""if(size(phrase) = 0, array(start), filter(
         sequence(start, least(start + stride, size(__words)) - 1), p -> slice(__words, p + 1, size(phrase)) = phrase))""")

@@ -28,7 +28,7 @@ LONGEST, LEAST = 3, 10
 #: Share of documents in the sample, and how often a phrase must stand there to be proposed.
 SAMPLE, PROPOSED = 0.1, 2
 #: Words that a task counts at a time.
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 800_000
 #: Rows that a task hands over at a time.
 BATCH_ROWS = 50_000
 #: Bits of the filter that tells tasks which phrases may be extended.  It can't grow: a fuller one lets more phrases be counted.
@@ -87,6 +87,8 @@ def _count_block(block: _Block, lang: str, longest: int, now: np.ndarray, before
     filter of the last pass, did not.  Single words are due in the first pass, and so is their sum.
     """
     ids, letters = np.concatenate(block.ids).astype(np.int64), list(block.number)
+    block.ids.clear()
+    block.number.clear()
     names, each = pa.array([b"", *letters[1:]], pa.binary()).cast(pa.string()), _word_hashes(letters, lang)
     word = ids != 0
 
@@ -134,6 +136,7 @@ def _counts(longest: int, now: Broadcast, before: Broadcast | None) -> Callable:
             while blocks:
                 lang, block = blocks.popitem()
                 yield from _count_block(block, lang, longest, *filters)
+                pa.default_memory_pool().release_unused()
 
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):

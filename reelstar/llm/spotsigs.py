@@ -18,8 +18,8 @@ from reelstar.llm.text import read_table
 #: Frequent words of English, French, German and Spanish.
 ANCHORS = ("the", "a", "is", "was", "that", "there", "le", "la", "un", "une", "est", "der", "die", "ein", "ist", "el", "los", "es")
 CHAIN = 3
-#: Likeness below this counts as none, which spares comparing fingerprints of very different size.
-LEAST_LIKENESS = 0.05
+#: Fingerprints at least so alike belong to similar documents.
+LEAST_LIKENESS = 0.8
 #: Rows that are put in order together, and the most such groups.
 GROUP_ROWS, MOST_GROUPS = 2_048, 100_000
 
@@ -46,16 +46,29 @@ def size_partition(signatures: Column, least: float = LEAST_LIKENESS) -> Column:
     return F.floor(F.log(F.size(signatures).cast("double")) / -math.log(least))
 
 
-def likeness(a: Column, b: Column, least: float = LEAST_LIKENESS) -> Column:
-    """Jaccard similarity of two fingerprints; 0 if it is below ``least``.
+def likeness(a: Column, b: Column) -> Column:
+    """Jaccard similarity of two fingerprints."""
+    shared = F.size(F.array_intersect(a, b))
+    return shared / (F.size(a) + F.size(b) - shared)
+
 
-    Fingerprints are intersected only if their partitions are neighbours and their sizes allow it.
+def similar_fingerprints(prints: DataFrame, least: float = LEAST_LIKENESS) -> DataFrame:
+    """All pairs (a, b, likeness) of different fingerprints in column ``signatures`` that are as alike as ``least``.
+
+    Each distinct fingerprint is compared once, however many documents have it.  It is found by its first
+    signatures: fingerprints that share none of those can't be alike enough.  Only partitions that can hold
+    fingerprints of a similar size meet.  NULL fingerprints have no pairs.
     """
-    near = F.abs(size_partition(a, least) - size_partition(b, least)) <= 1
-    possible = F.least(F.size(a), F.size(b)) >= F.lit(least) * F.greatest(F.size(a), F.size(b))
-    shared = F.size(F.array_intersect(a, b))
-    similar = shared / (F.size(a) + F.size(b) - shared)
-    return F.when(near & possible, F.when(similar >= least, similar).otherwise(0.0)).otherwise(0.0)
+    each = prints.select("signatures").where("signatures is not null").distinct()
+    first = F.slice("signatures", 1, F.size("signatures") - F.ceil(F.lit(least) * F.size("signatures")).cast("int") + 1)
+    entries = each.select("signatures", size_partition(F.col("signatures"), least).alias("part"), F.explode(first).alias("entry"))
+    # Fingerprints of one partition, or of two in a row, meet at the lower of them.
+    larger = entries.select(F.col("signatures").alias("b"), F.explode(F.array("part", F.col("part") - 1)).alias("part"), "entry", F.col("part").alias("own"))
+    smaller = entries.select(F.col("signatures").alias("a"), "part", "entry")
+    possible = (F.col("own") > F.col("part")) | (F.col("a") < F.col("b"))
+    near = F.least(F.size("a"), F.size("b")) >= F.lit(least) * F.greatest(F.size("a"), F.size("b"))
+    pairs = smaller.join(larger, ["part", "entry"]).where(possible & near).select("a", "b").distinct()
+    return pairs.withColumn("likeness", likeness(F.col("a"), F.col("b"))).where(F.col("likeness") >= least)
 
 
 def with_next(rows: DataFrame, key: str, *columns: str) -> DataFrame:

@@ -35,15 +35,15 @@ def validity_intervals(events: DataFrame) -> DataFrame:
 
 def filter_urls(captures: DataFrame, events: DataFrame, key: str = "page_id", url: str = "url",
                 fetched_at: str = "fetched_at") -> DataFrame:
-    """For each capture: key, host, fetched_at, the ``lists`` active for it at fetch time, and ``blocked``.
+    """For each capture: key, url, host, fetched_at, the ``lists`` active for it at fetch time, and ``blocked``.
 
     An entry covers its domain and all domains below it.  A domain's intervals are gathered in one row
     first, so each capture meets a domain once however often its entries changed.  Captures without a
-    host or fetch time are on no list.  Captures that repeat a key, URL and time share a row.
+    host or fetch time are on no list.  Every capture keeps its row, also one that repeats another.
     """
     intervals = validity_intervals(events).groupBy("domain").agg(
         F.collect_list(F.struct("list", "valid_from", "valid_to")).alias("entries"))
-    rows = captures.select(F.col(key), url_host(F.col(url)).alias("host"), F.col(fetched_at).alias("fetched_at"))
+    rows = captures.select(F.col(key), F.col(url).alias("url"), url_host(F.col(url)).alias("host"), F.col(fetched_at).alias("fetched_at"))
     # The host and every domain above it: a.b.c, b.c and c.
     labels = F.split("host", r"\.")
     above = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
@@ -52,6 +52,6 @@ def filter_urls(captures: DataFrame, events: DataFrame, key: str = "page_id", ur
     active = F.filter(F.col("entries"), lambda e: (e["valid_from"] <= F.col("fetched_at")) & (
         e["valid_to"].isNull() | (F.col("fetched_at") < e["valid_to"])))
     names = F.array_sort(F.array_distinct(F.transform(active, lambda e: e["list"])))
-    return rows.distinct().join(listed, "host", "left").select(
-        key, "host", "fetched_at", F.coalesce(names, F.array().cast("array<string>")).alias("lists")).withColumn(
+    return rows.join(listed, "host", "left").select(
+        key, "url", "host", "fetched_at", F.coalesce(names, F.array().cast("array<string>")).alias("lists")).withColumn(
         "blocked", F.size("lists") > 0)
