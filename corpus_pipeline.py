@@ -6,6 +6,8 @@ stage before it kept, and returns a DataFrame that is written as Parquet and rea
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,15 @@ from reelstar.llm.text import read_table
 from reelstar.session import run_dir
 
 
+def _beside(docs: DataFrame, apply: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an operator that adds columns; those of ``docs`` keep their values, whatever their names."""
+    own = {c: f"__own_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    return apply(docs.withColumnsRenamed(own)).select([F.col(own.get(c, c)).alias(c) for c in docs.columns])
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    return apply_quality_rules(docs, read_table(spark, folder, "labels")).where("kept").select(docs.columns)
+    return _beside(docs, lambda renamed: apply_quality_rules(renamed, read_table(spark, folder, "labels")).where("kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,7 +38,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace secrets by a mask; every document stays."""
-    masked = redact(scan_secrets(docs, run_dir(spark, "secret-ledger")))
+    masked = _beside(docs, lambda renamed: redact(scan_secrets(renamed, run_dir(spark, "secret-ledger"))))
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
