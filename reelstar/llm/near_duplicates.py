@@ -36,6 +36,8 @@ MOST_FREQUENT = 1 << 20
 BLOCK_TOKENS = 2_000_000
 #: Members of one index entry that are compared at a time, and least and most bits of a set's bitmap.
 TILE, BITMAP = 2_048, (512, 1 << 16)
+#: Numbers of 64 bits in a filter that is sent to every executor; a fuller one only lets more rows through.
+FILTER_SLOTS = 1 << 18
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -373,12 +375,12 @@ def _components(docs: DataFrame, folder: str, key: str, text: str, words: int, s
     shared = stage(_shared_entries(entries, similarity))
     names = members.where("class is not null").groupBy("class").agg(
         F.min(F.struct(F.col("doc").isNull().alias("unnamed"), "doc", "__row", "__row2")).alias("first"))
-    wanted = names.join(shared.select("class").distinct(), "class").select("first.__row", "first.__row2")
-    texts = rows.join(wanted, ["__row", "__row2"]).groupBy("__row", "__row2").agg(F.any_value("text").alias("text"))  # one of equal rows
+    wanted = stage(names.join(shared.select("class").distinct(), "class").select("first.__row", "first.__row2"))
+    texts = _maybe_in(rows, "__row", wanted.select("__row")).join(wanted, ["__row", "__row2"]).groupBy("__row", "__row2").agg(F.any_value("text").alias("text"))  # one of equal rows
     sets = stage(texts.select("text").mapInArrow(_sets("text", words), "class long, n long, bits binary, tokens array<long>"))
 
     stars = shared.where("class <> leader").select(F.col("leader").alias("a"), F.col("class").alias("b")).distinct()
-    links = stage(_similar(stars, sets, similarity))
+    links = stage(_similar(stars, sets, similarity, stage))
     labels = connect(links, stage)
     own: Column = F.coalesce("component", "class")
     turn, again = 0, shared.where("false")
@@ -392,7 +394,7 @@ def _components(docs: DataFrame, folder: str, key: str, text: str, words: int, s
         if open_lists.isEmpty():
             break
         found = stage(_tiles(placed, open_lists, sets, turn).mapInArrow(_tile_pairs(similarity, turn), "entry long, a long, b long"))
-        closer = stage(_similar(found.where("a is not null").select("a", "b").distinct(), sets, similarity))
+        closer = stage(_similar(found.where("a is not null").select("a", "b").distinct(), sets, similarity, stage))
         # Lists with more pairs go on; after the first turn also those of which a pair proved wrong.
         again = stage((found.where("a is null") if turn else found.join(closer, ["a", "b"], "left_anti")).select("entry").distinct())
         links = links.unionByName(closer)
@@ -434,13 +436,25 @@ def _shared_entries(entries: DataFrame, similarity: int) -> DataFrame:
     return kept.withColumn("leader", F.min("class").over(entry))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+def _maybe_in(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``key``, a hash, may be among the values of ``wanted``, told before anything is shuffled."""
+    slot = lambda value: F.pmod(F.shiftright(value, 6), F.lit(FILTER_SLOTS))
+    bit = lambda value: F.expr(f"shiftleft(1L, int({value} & 63))")
+    (value,) = wanted.columns
+    held = wanted.groupBy(slot(F.col(value)).alias("__slot")).agg(F.bit_or(bit(value)).alias("__bits"))
+    return rows.withColumn("__slot", slot(F.col(key))).join(F.broadcast(held), "__slot").where(  # FILTER_SLOTS rows at most
+        F.col("__bits").bitwiseAND(bit(key)) != 0).drop("__slot", "__bits")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, similarity: int, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The pairs (a, b) of classes whose sets are similar enough; bitmaps travel first, tokens only where needed."""
-    side = lambda name, *columns: sets.select(F.col("class").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
-    sized = pairs.join(side("a", "n"), "a").join(side("b", "n"), "b").where(
+    side = lambda sets, name, *columns: sets.select(F.col("class").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
+    sized = pairs.join(side(sets, "a", "n"), "a").join(side(sets, "b", "n"), "b").where(
         100 * F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b")).select("a", "b")
-    possible = sized.join(side("b", "n", "bits"), "b").join(side("a", "n", "bits"), "a").mapInArrow(_may_link(similarity), "a long, b long")
-    both = possible.join(side("b", "n", "tokens"), "b").join(side("a", "n", "tokens"), "a")
+    possible = stage(sized.join(side(sets, "b", "n", "bits"), "b").join(side(sets, "a", "n", "bits"), "a").mapInArrow(
+        _may_link(similarity), "a long, b long"))
+    needed = _maybe_in(sets.select("class", "n", "tokens"), "class", possible.select(F.explode(F.array("a", "b")).alias("name")))
+    both = possible.join(side(needed, "b", "n", "tokens"), "b").join(side(needed, "a", "n", "tokens"), "a")
     shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
     return both.where(100 * shared >= similarity * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b")
 
