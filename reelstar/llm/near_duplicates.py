@@ -397,8 +397,10 @@ def _components(docs: DataFrame, folder: str, key: str, text: str, words: int, s
         closer = stage(_similar(found.where("a is not null").select("a", "b").distinct(), sets, similarity, stage))
         # Lists with more pairs go on; after the first turn also those of which a pair proved wrong.
         again = stage((found.where("a is null") if turn else found.join(closer, ["a", "b"], "left_anti")).select("entry").distinct())
-        links = links.unionByName(closer)
-        labels, turn = connect(links, stage), turn + 1
+        if not closer.isEmpty():
+            links = links.unionByName(closer)
+            labels = connect(links, stage)
+        turn += 1
     labels = labels.withColumnRenamed("node", "class")
 
     return members, names.join(labels, "class", "left").select("class", "first", own.alias("component"))
