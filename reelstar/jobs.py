@@ -478,7 +478,7 @@ def _split_merge(spark, name, build, candidates, key, columns, cutoff, run_ts, r
     incoming = build(candidates.where(F.col("snapshot_ts") > cut), run_ts2)
     for _ in range(2):  # merging the same batch again changes nothing
         merge.merge_into(tables, name, incoming, key)
-    return tables.read(name).select(*columns)
+    return merge.read_dimension(tables, name).select(*columns)
 
 
 def upsert_dim_media(spark: SparkSession, landing_dir: str, run_ts: datetime | None = None,

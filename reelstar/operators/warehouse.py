@@ -118,7 +118,7 @@ class Warehouse:
         obs = Observation(f"split_{name}_{uuid.uuid4().hex[:8]}")
         counted = flagged.observe(obs, F.count_if(~F.col("_rejected")).alias("loaded"),
                                   F.count_if(F.col("_rejected")).alias("rejected"))
-        seg = f"seg-{uuid.uuid4().hex[:16]}"
+        seg = self.tables.new_segment(name)
         base = f"{self.tables.root}/{name}/{seg}"
         counted.write.mode("errorifexists").partitionBy("_rejected").parquet(base)
         loaded, n_rej = int(obs.get["loaded"]), int(obs.get["rejected"])

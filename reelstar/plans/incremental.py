@@ -33,7 +33,7 @@ class IncrementalStar:
         self.tables = TableSet(spark, root)
 
     def published(self, name: str) -> DataFrame:
-        df = self.tables.read(name)
+        df = merge.read_dimension(self.tables, name)
         return df.drop("_order") if "_order" in df.columns else df
 
     def row_counts(self) -> DataFrame:
@@ -67,18 +67,13 @@ class IncrementalStar:
             append["fact_engagement"] = [self.tables.write_segment("fact_engagement", fact)[0]]
         else:
             replace["fact_engagement"] = (fact.schema, [self.tables.write_segment("fact_engagement", fact)[0]])
-        bucketed = {}
+        merged: dict[str, dict] = {"bucketed": {}, "deltas": {}}
         for name, incoming, key in (("dim_media", merge.media_batch(media_c, run_ts), "media_id"),
                                     ("dim_visitor", merge.visitor_batch(visitor_c, run_ts), "visitor_id")):
-            spec = self.tables.bucket_spec(name)
-            n = spec["buckets"] if spec else max(8, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-            batch_winners = incoming.cache()   # bounded by the new files of this run
-            merged = (merge.merge_by_key(self.tables.read(name), batch_winners, key).select(*incoming.columns)
-                      if self.tables.exists(name) else batch_winners)
-            bucketed[name] = (merged.schema, self.tables.write_bucketed_segment(name, merged, key, n)[0], key, n)
-            batch_winners.unpersist()
+            for kind, change in merge.write_merge(self.tables, name, incoming, key).items():
+                merged[kind] |= change
         done = new_paths.withColumn("batch", F.lit(batch))
         append[PROCESSED] = [self.tables.write_segment(PROCESSED, done)[0]]
-        self.tables.commit(replace=replace, append=append, bucketed=bucketed)
+        self.tables.commit(replace=replace, append=append, **merged)
         new_paths.unpersist()
         return n_new
