@@ -1,9 +1,12 @@
 """Quotation linking: conversations out of messages that quote each other.
 
 Lines that begin with ``>`` quote, ``>>`` quotes a quote, and so on.  Each quoted passage is
-normalised and hashed, whole and by paragraph, line and sentence, and joined to the message of the same
-group that wrote it.  The message quoted at the shallowest level is the one replied to.  Following replies upwards gives each
-message its conversation and its place in it; the quotes themselves are left out.
+normalised, hashed and joined to the message of the same group that wrote it.  A passage that no message
+wrote as a whole is looked up by paragraph, line and sentence.  The message quoted at the shallowest level is
+the one replied to.  Following replies upwards gives each message its conversation and its place in it; the
+quotes themselves are left out.
+
+Texts are parsed once.  What is joined after that are hashes and ids, 64-bit numbers.
 """
 
 from __future__ import annotations
@@ -42,35 +45,48 @@ def quotable_parts(lines: Column) -> Column:
 
 
 def passage_hash(lines: Column) -> Column:
-    """Hash of a passage's letters and digits, whatever its case, spacing and line breaks; NULL without any."""
-    return F.sha2(F.nullif(F.regexp_replace(F.lower(lines), r"[^\p{L}\p{N}]+", ""), F.lit("")), 256)
+    """Hash of a passage's letters and digits, whatever its case, spacing and line breaks."""
+    return F.xxhash64(F.regexp_replace(F.lower(lines), r"[^\p{L}\p{N}]+", ""))
 
 
-def link_quotations(messages: DataFrame, group: str, order: str, text: str = "text", author: str | None = None) -> DataFrame:
-    """Each distinct message: ``message`` (its id), group, order, author, ``reply_to`` (id of the message
-    replied to), ``parent`` (that one's order) and ``own_text``.
+def parse_messages(messages: DataFrame, group: str, order: str, text: str = "text", author: str | None = None) -> DataFrame:
+    """Each row's ``message`` (its id), group, order, author, ``own_text``, and hashes of what it wrote and quotes.
 
-    ``order`` numbers the messages of a ``group`` (a list, a channel).  Messages are distinct if they
-    differ in group, order, author or text, so several may have one number.  Those with a NULL group or
-    order stay, but reply to nothing and aren't replied to.  A quoted passage, or a part of one, belongs
-    to the earliest message that wrote it itself.  Of the messages before it that a message quotes, it
-    replies to the latest of those at the shallowest level.  ``own_text`` has the text without quotes, trimmed; it is empty for NULL texts.
+    Rows share an id if they are equal in group, order, author and text.  ``written`` has the parts of the
+    text's own passages, ``quoted`` the level, hash and parts of each quoted one.
+    """
+    columns = [F.col(group), F.col(order), F.col(author) if author else F.lit(None).cast("string"), F.col(text)]
+    known = [c.isNull() for c in columns]  # a hash passes over NULLs
+    message = F.struct(F.xxhash64(*columns, *known).alias("a"), F.xxhash64(*known, *columns[::-1]).alias("b"))
+    named = [c.alias(name) for c, name in zip(columns, ("group", "order", "author", "text"))]
+    parted = with_passages(messages.select(message.alias("message"), *named))
+    nothing = F.xxhash64(F.lit(""))  # passages without letters and digits link nothing
+    parts = lambda lines: F.array_remove(F.array_distinct(F.transform(quotable_parts(lines), passage_hash)), nothing)
+    mine = F.transform(F.filter("passages", lambda p: p["level"] == 0), lambda p: p["lines"])
+    quoted = F.transform(F.filter("passages", lambda p: p["level"] > 0), lambda p: F.struct(
+        p["level"].alias("level"), passage_hash(p["lines"]).alias("hash"), parts(p["lines"]).alias("parts")))
+    return parted.select("message", "group", "order", "author", F.regexp_replace(F.array_join(mine, "\n"), r"^\s+|\s+$", "").alias("own_text"),
+                         F.array_distinct(F.flatten(F.transform(mine, parts))).alias("written"), quoted.alias("quoted"))
+
+
+def link_quotations(parsed: DataFrame) -> DataFrame:
+    """The message that each one replies to: ``message``, ``reply_to`` and ``parent`` (that one's order).
+
+    ``parsed`` comes from ``parse_messages``.  A quoted passage belongs to the earliest message of its group
+    that wrote it itself; if there is none before the quoting message, its parts belong to those that wrote
+    them.  Of the messages before it that a message quotes, it replies to the latest of those at the
+    shallowest level.  Messages with a NULL group or order reply to nothing and aren't replied to.
     """
-    rows = messages.select(F.col(group).alias("group"), F.col(order).alias("order"),
-                           (F.col(author) if author else F.lit(None).cast("string")).alias("author"), F.col(text).alias("text"))
-    rows = rows.withColumn("message", F.sha2(F.to_json(F.struct("group", "order", "author", "text")), 256)).dropDuplicates(["message"])
-    parted = with_passages(rows)
-    passages = parted.where("group is not null and order is not null").select("message", "group", "order", F.inline_outer("passages"))
-    parts = passages.select("message", "group", "order", "level", F.explode(quotable_parts(F.col("lines"))).alias("part")).select(
-        "message", "group", "order", "level", passage_hash(F.col("part")).alias("hash")).where("hash is not null")
-    written = parts.where("level = 0").groupBy("group", "hash").agg(F.min(F.struct("order", "message")).alias("source"))
-    quoted = parts.where("level > 0").select("message", "group", "order", "level", "hash").join(written, ["group", "hash"])
-    replies = quoted.where("source.order < order").groupBy("message").agg(
-        F.max(F.struct((-F.col("level")).alias("near"), "source")).alias("best")).select("message", "best.source")
-    own = F.array_join(F.transform(F.filter("passages", lambda p: p["level"] == 0), lambda p: p["lines"]), "\n")
-    own = F.regexp_replace(own, r"^\s+|\s+$", "")
-    return parted.select("message", "group", "order", "author", own.alias("own_text")).join(replies, "message", "left").select(
-        "message", "group", "order", "author", F.col("source.message").alias("reply_to"), F.col("source.order").alias("parent"), "own_text")
+    placed = parsed.where("group is not null and order is not null")
+    written = placed.select("group", "order", "message", F.explode("written").alias("hash")).groupBy("group", "hash").agg(
+        F.min(F.struct("order", "message")).alias("source"))
+    passages = placed.select("message", "group", "order", F.inline("quoted")).join(written, ["group", "hash"], "left")
+    earlier = F.coalesce(F.col("source.order") < F.col("order"), F.lit(False))
+    in_parts = passages.where(~earlier).select("message", "group", "order", "level", F.explode("parts").alias("hash")).join(
+        written, ["group", "hash"]).where(earlier)
+    found = passages.where(earlier).select("message", "level", "source").unionByName(in_parts.select("message", "level", "source"))
+    return found.groupBy("message").agg(F.max(F.struct((-F.col("level")).alias("near"), "source")).alias("best")).select(
+        "message", F.col("best.source.message").alias("reply_to"), F.col("best.source.order").alias("parent"))
 
 
 def reply_conversations(messages: DataFrame, group: str, order: str, text: str = "text", author: str | None = None) -> DataFrame:
@@ -85,7 +101,9 @@ def reply_conversations(messages: DataFrame, group: str, order: str, text: str =
     """
     spark = messages.sparkSession
     folder = run_dir(spark, "conversations")
-    link_quotations(messages, group, order, text, author).write.parquet(f"{folder}/links")
+    parse_messages(messages, group, order, text, author).write.parquet(f"{folder}/messages")
+    parsed = spark.read.parquet(f"{folder}/messages")
+    parsed.select("message", "order").distinct().join(link_quotations(parsed), "message", "left").write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     up = links.select("message", F.coalesce("reply_to", "message").alias("root"), F.coalesce("parent", "order").alias("conversation"),
                       F.when(F.col("reply_to").isNotNull(), 1).otherwise(0).alias("depth"))
@@ -100,6 +118,7 @@ def reply_conversations(messages: DataFrame, group: str, order: str, text: str =
         up = looked.drop("more")
         if looked.where("more > 0").isEmpty():
             break
-    return links.join(up, "message").select(
+    texts = parsed.select("message", "group", "author", "own_text").dropDuplicates(["message"])
+    return texts.join(links.join(up, "message"), "message").select(
         F.col("group").alias(group), "conversation", "depth", F.col("order").alias(order), "parent", "own_text",
         *([F.col("author").alias(author)] if author else []), "message", "reply_to", "root")

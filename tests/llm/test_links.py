@@ -1,5 +1,7 @@
 """URL filters and quotation linking, on rows made up for these tests."""
 
+import random
+
 from reelstar.llm.chat import reply_conversations
 from reelstar.llm.url_filters import filter_urls
 
@@ -56,3 +58,32 @@ def test_partial_and_nested_quotes_find_their_message(spark):
     ], "list string, number long, text string")
     parents = {row["number"]: row["parent"] for row in reply_conversations(messages, "list", "number").collect()}
     assert parents == {1: None, 2: None, 3: 1, 4: 1, 5: 1, 6: 2, 7: 4, 8: 1}
+
+
+def test_known_replies_are_found(spark):
+    chance = random.Random(3)  # made-up threads: each message quotes all or some sentences of an earlier one
+    messages, parent = [], {}
+    for group in range(20):
+        wrote = []
+        for number in range(30):
+            sentences = [" ".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=12)).upper() + "." for _ in range(chance.randint(1, 5))]
+            quote = ""
+            if number and chance.random() < .9:
+                parent[group, number] = chance.randrange(number)
+                source = wrote[parent[group, number]]
+                first = chance.randrange(len(source))
+                quote = "> " + "\n> ".join(source[first:chance.randint(first + 1, len(source))]).lower() + "\n"
+            wrote.append(sentences)
+            messages.append((group, number, quote + " ".join(sentences)))
+    found = reply_conversations(spark.createDataFrame(messages, "list long, number long, text string"), "list", "number").collect()
+    rows = {(row["list"], row["number"]): row for row in found}
+    assert len(found) == len(messages) and {at: row["parent"] for at, row in rows.items() if row["parent"] is not None} == parent
+    for (group, number), row in rows.items():
+        above, depth = number, 0
+        while (group, above) in parent:
+            above, depth = parent[group, above], depth + 1
+        assert (row["conversation"], row["depth"]) == (above, depth)
+
+
+def test_no_messages(spark):
+    assert reply_conversations(spark.createDataFrame([], "list long, number long, text string"), "list", "number").count() == 0
