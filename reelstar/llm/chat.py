@@ -97,7 +97,7 @@ def reply_conversations(messages: DataFrame, group: str, order: str, text: str =
     ``message``, ``reply_to`` and ``root`` (of the message that began it).  Messages with a NULL group or
     order are conversations of their own.  Read the rows of a root by depth, then order.
     Each round doubles how far up a message has looked, so a chain of n replies takes log2(n) rounds,
-    and no task holds a conversation.
+    and no task holds a conversation.  Messages that have reached the beginning take no further part.
     """
     spark = messages.sparkSession
     folder = run_dir(spark, "conversations")
@@ -106,19 +106,19 @@ def reply_conversations(messages: DataFrame, group: str, order: str, text: str =
     parsed.select("message", "order").distinct().join(link_quotations(parsed), "message", "left").write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     up = links.select("message", F.coalesce("reply_to", "message").alias("root"), F.coalesce("parent", "order").alias("conversation"),
-                      F.when(F.col("reply_to").isNotNull(), 1).otherwise(0).alias("depth"))
+                      F.when(F.col("reply_to").isNotNull(), 1).otherwise(0).alias("depth"), F.col("reply_to").isNull().alias("ended"))
+    ended, below = up.where("ended"), up.where("not ended")
     step = 0
-    while True:
-        above = up.select(F.col("message").alias("root"), F.col("root").alias("next"), F.col("conversation").alias("began"), F.col("depth").alias("more"))
+    while not below.isEmpty():
+        above = ended.unionByName(below).select(
+            F.col("message").alias("root"), F.col("root").alias("next"), F.col("conversation").alias("began"), F.col("depth").alias("more"), "ended")
         step += 1
-        up.join(above, "root").select(
-            "message", F.col("next").alias("root"), F.col("began").alias("conversation"), (F.col("depth") + F.col("more")).alias("depth"), "more",
+        below.drop("ended").join(above, "root").select(
+            "message", F.col("next").alias("root"), F.col("began").alias("conversation"), (F.col("depth") + F.col("more")).alias("depth"), "ended",
         ).write.parquet(f"{folder}/{step}")
         looked = spark.read.parquet(f"{folder}/{step}")
-        up = looked.drop("more")
-        if looked.where("more > 0").isEmpty():
-            break
+        ended, below = ended.unionByName(looked.where("ended")), looked.where("not ended")
     texts = parsed.select("message", "group", "author", "own_text").dropDuplicates(["message"])
-    return texts.join(links.join(up, "message"), "message").select(
+    return texts.join(links.join(ended, "message"), "message").select(
         F.col("group").alias(group), "conversation", "depth", F.col("order").alias(order), "parent", "own_text",
         *([F.col("author").alias(author)] if author else []), "message", "reply_to", "root")
