@@ -91,3 +91,20 @@ def test_large_files_keep_their_line_numbers_in_splits(spark, scratch):
     finally:
         spark.conf.set(setting, before)
     assert rows == {(name, n): text for name, each in texts.items() for n, text in enumerate(each, 1)}
+
+
+def test_landing_deals_folders_to_tasks_by_media(spark, tmp_path):
+    from reelstar.sources.sinks import land_visitor_records
+
+    # Made up for the test: 30 media with 6 runs each.
+    df = spark.range(180).select(F.format_string("m%d", F.col("id") % 30).alias("media_id"), F.lit("{}").alias("record"),
+                                 F.timestamp_seconds(F.col("id") * 86_400).alias("snapshot_ts"))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        land_visitor_records(df, str(tmp_path / "visitors"))
+    finally:
+        spark.conf.unset(setting)
+    writers = {m.name: {f.name[:10] for f in m.rglob("part-*")} for m in (tmp_path / "visitors").glob("media_id=*")}
+    assert len(writers) == 30 and all(len(tasks) == 1 for tasks in writers.values()) and len(set.union(*writers.values())) > 1
+    assert not list((tmp_path / "visitors").rglob(".*.crc"))
