@@ -20,16 +20,21 @@ from reelstar.functions.times import STAMP_PATTERN, utc_text
 from reelstar.operators import reports, star
 from reelstar.plans import state
 from reelstar.sources import remote
-from reelstar.sources.sinks import land_visitor_records
+from reelstar.sources.sinks import SMALL_FILES, land_visitor_records
 from reelstar.sources.tables import TableSet
 
 
 def land_media_stats(stats: DataFrame, root: str, run_ts: datetime) -> None:
-    """Land fetched statistics bodies as ``media_id=<id>/run=<stamp>/part-*.txt`` (one JSON object each)."""
+    """Land fetched statistics bodies as ``media_id=<id>/run=<stamp>/part-*.txt`` (one JSON object each).
+
+    The time goes into creating folders, so the media are dealt to all cores however few bytes they have.
+    """
     ok = stats.where(F.col("error").isNull() & F.col("body").isNotNull())
     out = ok.select("media_id", utc_text(star.ts_literal(run_ts), STAMP_PATTERN).alias("run"),
                     F.col("body").alias("value"))
-    out.repartition("media_id").write.mode("append").partitionBy("media_id", "run").text(root)
+    tasks = stats.sparkSession.sparkContext.defaultParallelism
+    (out.repartition(tasks, "media_id").write.mode("append").options(**SMALL_FILES)
+        .partitionBy("media_id", "run").text(root))
 
 
 def ingest_run(spark: SparkSession, id_accounts: DataFrame, transport_for, landing_root: str,

@@ -23,6 +23,7 @@ import urllib.parse
 import urllib.request
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,8 @@ from reelstar.session import ship_package
 
 PAGE_SIZE = 100
 ATTEMPTS = 3
+#: Records that a task holds before it passes them on.
+FETCHED_ROWS = 10_000
 
 
 class FetchError(RuntimeError):
@@ -227,18 +230,15 @@ def slice_rows(transport, path: str, account, index: int, of: int, per_page: int
 def _feed_task(transport_for, path: str, per_page: int):
     import pyarrow as pa
 
+    names = ["account_id", "page", "position", "page_size", "record"]
+    types = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.string()]
+
     def run(batches):
         for batch in batches:
-            rows = []
-            for acc, index, of in zip(batch.column("account_id").to_pylist(), batch.column("slice").to_pylist(),
-                                      batch.column("slices").to_pylist()):
-                rows.extend(slice_rows(transport_for(acc), path, acc, index, of, per_page))
-            cols = list(zip(*rows)) if rows else [[], [], [], [], []]
-            yield pa.RecordBatch.from_pydict({
-                "account_id": list(cols[0]), "page": list(cols[1]), "position": list(cols[2]),
-                "page_size": list(cols[3]), "record": list(cols[4])},
-                schema=pa.schema([("account_id", pa.int64()), ("page", pa.int32()), ("position", pa.int32()),
-                                  ("page_size", pa.int32()), ("record", pa.string())]))
+            work = zip(*(batch.column(c).to_pylist() for c in ("account_id", "slice", "slices")))
+            rows = (row for acc, index, of in work for row in slice_rows(transport_for(acc), path, acc, index, of, per_page))
+            while block := list(islice(rows, FETCHED_ROWS)):
+                yield pa.RecordBatch.from_arrays([pa.array(col, kind) for col, kind in zip(zip(*block), types)], names=names)
     return run
 
 

@@ -108,3 +108,15 @@ def test_landing_deals_folders_to_tasks_by_media(spark, tmp_path):
     writers = {m.name: {f.name[:10] for f in m.rglob("part-*")} for m in (tmp_path / "visitors").glob("media_id=*")}
     assert len(writers) == 30 and all(len(tasks) == 1 for tasks in writers.values()) and len(set.union(*writers.values())) > 1
     assert not list((tmp_path / "visitors").rglob(".*.crc"))
+
+
+def test_small_statistics_are_landed_by_many_tasks(spark, tmp_path):
+    from datetime import datetime
+
+    from reelstar.plans.ingest import land_media_stats
+
+    stats = spark.range(30).select(F.format_string("m%d", "id").alias("media_id"), F.lit("{}").alias("body"),
+                                   F.lit(None).cast("string").alias("error"))
+    land_media_stats(stats, str(tmp_path / "media"), datetime(2025, 3, 1))
+    landed = list((tmp_path / "media").rglob("part-*"))
+    assert len(landed) == 30 and len({f.name[:10] for f in landed}) > 1
