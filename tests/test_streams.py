@@ -74,3 +74,16 @@ def test_reloads_keep_two_versions(spark, scratch):
         tables.replace("t", spark.range(n))
     segments = [name for name in files.list_names(spark, f"{scratch}/t") if name.startswith("seg-")]
     assert len(segments) == 2 and tables.read("t").count() == 9 and tables.read("kept").count() == 3
+
+
+def test_visitor_stream_holds_no_records(spark, odd, scratch, monkeypatch):
+    land = Landing(spark, odd)
+    land.visitor_lines.write.parquet(f"{scratch}/visitors")
+    held = []
+    persist = type(land.visitor_lines).persist
+    monkeypatch.setattr(type(land.visitor_lines), "persist", lambda df, *a: held.append(df.columns) or persist(df, *a))
+    ids, tables = scan.listed_media_ids(land.media_list), TableSet(spark, f"{scratch}/tables")
+    refresh.start_dimension_stream(refresh.visitor_line_stream(spark, f"{scratch}/visitors"), "visitor", ids, tables,
+                                   f"{scratch}/dim").awaitTermination()
+    assert held == []
+    assert rows(merge.read_dimension(tables, "dim_visitor").select(*merge.VISITOR_COLUMNS)) == rows(jobs.dim_visitor_profile(spark, odd))
