@@ -333,9 +333,10 @@ def incremental_snapshots(spark: SparkSession, landing_dir: str, run_ts: datetim
 # ---------------------------------------------------------------- warehouse
 
 def _staged_star(spark: SparkSession, landing_dir: str, run_ts: datetime | None) -> dict[str, DataFrame]:
+    """The star tables as built; visitor records are decoded once, into a folder that both of their tables read."""
     run_ts = star.run_clock(run_ts)
     land = Landing(spark, landing_dir)
-    visitors = _visitors(land)
+    visitors = _written(spark, "visitor_records", _visitors(land).drop("corrupt", "modified_at"))
     return {
         "dim_media": star.dim_media(_media(land), run_ts),
         "dim_visitor": star.dim_visitor_profile(visitors, run_ts),

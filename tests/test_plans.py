@@ -62,3 +62,9 @@ def test_merge_shuffles_only_the_incoming_batch(spark, odd, tmp_path):
     lines = p[p.index("SortMergeJoin"):].split("\n")
     scan_at = next(i for i, line in enumerate(lines) if "FileScan" in line and "reelstar_seg_" in line)
     assert not any("Exchange" in line for line in lines[:scan_at]), lines[:scan_at]
+
+
+def test_staged_star_decodes_visitors_once(spark, odd):
+    staged = jobs._staged_star(spark, odd, None)
+    for name in ("dim_visitor", "fact_engagement"):
+        assert "from_json" not in staged[name]._jdf.queryExecution().optimizedPlan().toString()
