@@ -79,10 +79,11 @@ def check_repeated_records(visitor_scan: DataFrame) -> DataFrame:
 
     ``visitor_scan`` must keep the record text.  Counting distinct lines per
     (file, text) gives both numbers without a window or any pairing of lines:
-    a text seen on n lines contributes n - 1 repeats.
+    a text seen on n lines contributes n - 1 repeats.  Texts are told apart by
+    their SHA-256, so tasks hold 32 bytes of each instead of the whole record.
     """
-    texts = visitor_scan.where(~F.col("corrupt")).select("path", "line", "record")
-    per_text = texts.groupBy("path", "record").agg(F.countDistinct("line").alias("n"))
+    texts = visitor_scan.where(~F.col("corrupt")).select("path", "line", F.unhex(F.sha2("record", 256)).alias("digest"))
+    per_text = texts.groupBy("path", "digest").agg(F.countDistinct("line").alias("n"))
     per_file = per_text.groupBy("path").agg(
         F.sum("n").cast("bigint").alias("lines"), F.sum(F.col("n") - 1).cast("bigint").alias("repeated")
     )

@@ -138,3 +138,9 @@ def test_hot_visitor_key_and_hot_null_key(spark, tmp_path):
     assert rows["hot"].line == newest_hot[1]
     assert None in rows and len(rows) == 2 + 30
     assert jobs.table_row_count(spark, root).collect()[0].rows == 90
+
+
+def test_repeated_records_are_told_by_digest(spark, tiny):
+    plan = jobs.check_repeated_records(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [path" in plan
+    assert not [line for line in plan.splitlines() if "Aggregate [" in line and "record#" in line]   # no whole texts in its groups
