@@ -134,7 +134,10 @@ def _signed(tokens: np.ndarray) -> pa.Array:
 
 
 def _scan(text: str, key: str, words: int) -> Callable:
-    """Rows of (doc, row, class, n) for each document, and of (token, count) for tokens that a block holds often."""
+    """Rows of (doc, row, class, n, bits) for each document, and of (token, count) for tokens that a block holds often.
+
+    Only the first row of a class in a block has its bitmap.
+    """
     def run(batches: Iterator[pa.RecordBatch]):
         seen: dict[int, np.ndarray] = {}
         held = 0
@@ -144,23 +147,25 @@ def _scan(text: str, key: str, words: int) -> Callable:
             token, count = token[count > 2], count[count > 2]
             seen.clear()
             none = pa.nulls(len(token), pa.int64())
-            return pa.RecordBatch.from_arrays([none, none, none, none, pa.array(count.astype(np.int64)), _signed(token)], names=names)
+            return pa.RecordBatch.from_arrays([none, none, none, none, pa.array(count.astype(np.int64)), pa.nulls(len(token), pa.binary()), _signed(token)], names=names)
 
-        names = ["doc", "__row", "__row2", "class", "n", "token"]
+        names = ["doc", "__row", "__row2", "class", "n", "bits", "token"]
         for batch in batches:
-            classes, sizes = [], []
+            classes, sizes, bits = [], [], []
             for value in batch.column(text):
                 tokens = shingles(value.as_py(), words)
                 classes.append(_class(tokens) if len(tokens) else None)
                 sizes.append(len(tokens))
-                if len(tokens) and classes[-1] not in seen:
+                first = len(tokens) > 0 and classes[-1] not in seen
+                bits.append(bitmap(tokens) if first else None)
+                if first:
                     seen[classes[-1]] = tokens
                     held += len(tokens)
                 if held > BLOCK_TOKENS:
                     yield often()
                     held = 0
             yield pa.RecordBatch.from_arrays([*map(batch.column, (key, "__row", "__row2")), pa.array(classes, pa.int64()),
-                                              pa.array(sizes, pa.int64()), pa.nulls(len(sizes), pa.int64())], names=names)
+                                              pa.array(sizes, pa.int64()), pa.array(bits, pa.binary()), pa.nulls(len(sizes), pa.int64())], names=names)
         yield often()
 
     return run
@@ -196,8 +201,8 @@ def _sets(text: str, words: int) -> Callable:
             names = [_class(tokens) for tokens in sets]
             ends = np.r_[0, np.cumsum([len(s) for s in sets])].astype(np.int32)
             tokens = pa.ListArray.from_arrays(ends, _signed(np.concatenate([np.empty(0, np.uint64), *sets])))
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(map(len, sets), pa.int64()),
-                                              pa.array(map(bitmap, sets), pa.binary()), tokens], names=["class", "n", "bits", "tokens"])
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(map(len, sets), pa.int64()), tokens],
+                                             names=["class", "n", "tokens"])
 
     return run
 
@@ -365,8 +370,8 @@ def _components(docs: DataFrame, folder: str, key: str, text: str, words: int, s
     ship_package(spark)
     stage = _Stage(spark, folder)
     rows = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"), *row_key(key, text))
-    scanned = stage(rows.mapInArrow(_scan("text", "doc", words), "doc long, __row long, __row2 long, class long, n long, token long"))
-    members = scanned.where("token is null").drop("token")
+    scanned = stage(rows.mapInArrow(_scan("text", "doc", words), "doc long, __row long, __row2 long, class long, n long, bits binary, token long"))
+    members = scanned.where("token is null").drop("token", "bits")
     counts = scanned.where("token is not null").groupBy("token").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT)
     top = counts.orderBy(F.desc("n"), "token").limit(MOST_FREQUENT).select("token").toArrow()["token"].to_numpy()
     frequent = spark.sparkContext.broadcast(np.sort(top.astype(np.int64).view(np.uint64)))  # 8 bytes for each of MOST_FREQUENT
@@ -375,12 +380,15 @@ def _components(docs: DataFrame, folder: str, key: str, text: str, words: int, s
     shared = stage(_shared_entries(entries, similarity))
     names = members.where("class is not null").groupBy("class").agg(
         F.min(F.struct(F.col("doc").isNull().alias("unnamed"), "doc", "__row", "__row2")).alias("first"))
-    wanted = stage(names.join(shared.select("class").distinct(), "class").select("first.__row", "first.__row2"))
-    texts = _maybe_in(rows, "__row", wanted.select("__row")).join(wanted, ["__row", "__row2"]).groupBy("__row", "__row2").agg(F.any_value("text").alias("text"))  # one of equal rows
-    sets = stage(texts.select("text").mapInArrow(_sets("text", words), "class long, n long, bits binary, tokens array<long>"))
+    compared = shared.select("class").distinct()
+    sets = stage(_maybe_in(scanned.where("bits is not null"), "class", compared).join(compared, "class").groupBy("class").agg(
+        F.any_value(F.struct("n", "bits", "__row", "__row2")).alias("set")).select("class", "set.*"))
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        return stage(_similar(pairs, sets, rows, words, similarity, stage))
 
     stars = shared.where("class <> leader").select(F.col("leader").alias("a"), F.col("class").alias("b")).distinct()
-    links = stage(_similar(stars, sets, similarity, stage))
+    links = similar(stars)
     labels = connect(links, stage)
     own: Column = F.coalesce("component", "class")
     turn, again = 0, shared.where("false")
@@ -389,12 +397,15 @@ def _components(docs: DataFrame, folder: str, key: str, text: str, words: int, s
             "entry", "class", own.alias("component"))
         if turn:
             placed = placed.join(again, "entry", "left_semi")
-        open_lists = stage(placed.groupBy("entry").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
-                           .where("low <> high and size > 2").select("entry", F.ceil(F.col("size") / TILE).alias("chunks")))
+        lists = placed.groupBy("entry").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"),
+                                            F.min("class").alias("least"), F.bit_xor("class").alias("classes"))
+        # Texts with a passage in common share many entries: of those with the same classes, told by hashes, one is enough.
+        open_lists = stage(lists.where("low <> high and size > 2").groupBy("size", "least", "classes").agg(F.min("entry").alias("entry"))
+                           .select("entry", F.ceil(F.col("size") / TILE).alias("chunks")))
         if open_lists.isEmpty():
             break
         found = stage(_tiles(placed, open_lists, sets, turn).mapInArrow(_tile_pairs(similarity, turn), "entry long, a long, b long"))
-        closer = stage(_similar(found.where("a is not null").select("a", "b").distinct(), sets, similarity, stage))
+        closer = similar(found.where("a is not null").select("a", "b").distinct())
         # Lists with more pairs go on; after the first turn also those of which a pair proved wrong.
         again = stage((found.where("a is null") if turn else found.join(closer, ["a", "b"], "left_anti")).select("entry").distinct())
         if not closer.isEmpty():
@@ -439,7 +450,10 @@ def _shared_entries(entries: DataFrame, similarity: int) -> DataFrame:
 
 
 def _maybe_in(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """The ``rows`` whose ``key``, a hash, may be among the values of ``wanted``, told before anything is shuffled."""
+    """The ``rows`` whose ``key``, a hash, may be among the values of ``wanted``, told before anything is shuffled.
+
+    An inner join may follow; Spark would move a semi join ahead of this filter.
+    """
     slot = lambda value: F.pmod(F.shiftright(value, 6), F.lit(FILTER_SLOTS))
     bit = lambda value: F.expr(f"shiftleft(1L, int({value} & 63))")
     (value,) = wanted.columns
@@ -448,15 +462,24 @@ def _maybe_in(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
         F.col("__bits").bitwiseAND(bit(key)) != 0).drop("__slot", "__bits")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, similarity: int, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The pairs (a, b) of classes whose sets are similar enough; bitmaps travel first, tokens only where needed."""
+def _similar(pairs: DataFrame, sets: DataFrame, rows: DataFrame, words: int, similarity: int,
+             stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The pairs (a, b) of classes whose sets are similar enough.
+
+    Bitmaps rule out most pairs.  Only for the others are texts read again, one for each class, and their tokens compared.
+    """
     side = lambda sets, name, *columns: sets.select(F.col("class").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
+    either = F.explode(F.array("a", "b"))
     sized = pairs.join(side(sets, "a", "n"), "a").join(side(sets, "b", "n"), "b").where(
         100 * F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b")).select("a", "b")
-    possible = stage(sized.join(side(sets, "b", "n", "bits"), "b").join(side(sets, "a", "n", "bits"), "a").mapInArrow(
+    drawn = _maybe_in(sets, "class", pairs.select(either.alias("name")))
+    possible = stage(sized.join(side(drawn, "b", "n", "bits"), "b").join(side(drawn, "a", "n", "bits"), "a").mapInArrow(
         _may_link(similarity), "a long, b long"))
-    needed = _maybe_in(sets.select("class", "n", "tokens"), "class", possible.select(F.explode(F.array("a", "b")).alias("name")))
-    both = possible.join(side(needed, "b", "n", "tokens"), "b").join(side(needed, "a", "n", "tokens"), "a")
+    needed = sets.join(possible.select(either.alias("class")), "class", "left_semi").select("__row", "__row2")
+    texts = _maybe_in(rows, "__row", needed.select("__row")).join(needed, ["__row", "__row2"]).groupBy(
+        "__row", "__row2").agg(F.any_value("text").alias("text"))  # one of equal rows
+    tokens = stage(texts.select("text").mapInArrow(_sets("text", words), "class long, n long, tokens array<long>"))
+    both = possible.join(side(tokens, "b", "n", "tokens"), "b").join(side(tokens, "a", "n", "tokens"), "a")
     shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
     return both.where(100 * shared >= similarity * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b")
 
